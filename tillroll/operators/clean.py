@@ -114,3 +114,28 @@ def clean_sales(df: DataFrame) -> DataFrame:
     """Deduplicate, trim, standardise, default and validate; eleven columns out."""
     deduped = dedupe_transactions(df.select(*FEED_COLUMNS))
     return filter_valid(standardize(deduped)).select(*FEED_COLUMNS)
+
+
+def quarantine(feed: DataFrame) -> DataFrame:
+    """Every delivered row that does not become a clean transaction, with the reason.
+
+    Survivors are chosen as in :func:`clean_sales`; among copies equal on the
+    compared columns the earliest arrival, then the smallest file name, wins.
+    Rows that are not survivors are ``duplicate``; survivors that fail
+    validation are ``bad_quantity`` or ``bad_price``.  Rows keep all their
+    delivered values.  Quarantined rows plus clean rows equal delivered rows.
+
+    Non-survivors are found with ``EXCEPT ALL`` on whole rows, a shuffle on
+    all columns, so no id's copies are gathered into one task.
+    """
+    order = [c for c in FEED_COLUMNS if c != "transaction_id"] + ["received_at", "source_file"]
+    columns = FEED_COLUMNS + ["source_file", "received_at"]
+    delivered = feed.select(*columns)
+    survivors = dedupe_transactions(delivered, order=order)
+    duplicates = delivered.exceptAll(survivors).withColumn("reason", F.lit("duplicate"))
+    after_defaults = apply_defaults(survivors.select(F.struct(*columns).alias("_row"), *columns))
+    quantity_ok = F.col("quantity") > 0
+    rejected = after_defaults.where(~is_valid_sale()).select(
+        "_row.*", F.when(~quantity_ok, "bad_quantity").otherwise("bad_price").alias("reason")
+    )
+    return duplicates.unionByName(rejected)
