@@ -19,11 +19,12 @@ def _dedupe_order(columns: list[str]) -> str:
     return ", ".join(f"{c} ASC NULLS LAST" for c in columns)
 
 
-# Clean transactions and the enriched fact, as common table expressions.
-CLEAN_AND_ENRICH_CTES = f"""
+def clean_and_enrich_ctes(source: str = "txn_feed") -> str:
+    """Clean transactions and the enriched fact over ``source``, as common table expressions."""
+    return f"""
 ranked_copies AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_dedupe_order(_FEED[1:])}) AS copy_rank
-  FROM txn_feed
+  FROM {source}
 ),
 deduped AS (SELECT {", ".join(_FEED)} FROM ranked_copies WHERE copy_rank = 1),
 standardized AS (
@@ -63,8 +64,11 @@ enrich_sales AS (
 )"""
 
 
-def _with(body: str) -> str:
-    return f"WITH {CLEAN_AND_ENRICH_CTES}\n{body}"
+CLEAN_AND_ENRICH_CTES = clean_and_enrich_ctes()
+
+
+def _with(body: str, source: str = "txn_feed") -> str:
+    return f"WITH {clean_and_enrich_ctes(source)}\n{body}"
 
 
 def revenue(name: str) -> str:
