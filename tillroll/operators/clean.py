@@ -5,17 +5,15 @@ deduplicate, trim, standardise the category, parse the date, default the
 missing quantity and price, then keep only rows that make a sale.
 
 Deduplication keeps, per transaction id, the copy that sorts first on the
-other columns.  It is written as a ``min`` over a struct, which Spark
-aggregates partially on the map side: a hot id (or the single group of null
-ids) is reduced to one row per input partition before the shuffle, so no
-task ever holds all copies of a key.
+other columns; Spark limits each id to its first copy on the map side, before
+the shuffle, so no task ever holds all copies of a hot id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_date
@@ -25,20 +23,6 @@ from tillroll.schema import FEED_COLUMNS, TRIMMED_COLUMNS
 UNKNOWN_CATEGORY = "Unknown"
 
 
-def _nulls_last_key(columns: Sequence[str]) -> list[Column]:
-    """Struct fields that order ascending with nulls last on each column.
-
-    Spark orders structs field by field, nulls first; pairing each column
-    with its null flag (false before true) puts nulls last instead.  Doubles
-    order NaN above every number and strings by code point, as required.
-    """
-    fields: list[Column] = []
-    for i, c in enumerate(columns):
-        fields.append(F.col(c).isNull().alias(f"_n{i}"))
-        fields.append(F.col(c).alias(f"_v{i}"))
-    return fields
-
-
 def dedupe_transactions(
     df: DataFrame,
     key: str = "transaction_id",
@@ -47,19 +31,21 @@ def dedupe_transactions(
     """One row per ``key``; all null keys count as one key.
 
     The kept row is the copy that sorts first on ``order`` (by default every
-    other column in schema order), ascending with nulls last.  Columns not in
+    other column in schema order), ascending with nulls last; doubles order
+    NaN above every number and strings by code point.  Columns not in
     ``order`` break remaining ties, so the result never depends on the input
     order or partitioning.
+
+    ``row_number() = 1`` plans as a ``WindowGroupLimit`` on both sides of the
+    shuffle: each map task keeps only its first copy per id, so a hot id (or
+    the single group of null ids) sends one row per map task, never all its
+    copies, to the task that finishes it.
     """
     others = [c for c in df.columns if c != key]
     order = list(order) if order is not None else others
     rest = [c for c in others if c not in order]
-    ranked = _nulls_last_key(order + rest)
-    kept = df.groupBy(key).agg(F.min(F.struct(*ranked)).alias("_kept"))
-    positions = {c: i for i, c in enumerate(order + rest)}
-    return kept.select(
-        *[F.col(key) if c == key else F.col(f"_kept._v{positions[c]}").alias(c) for c in df.columns]
-    )
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order + rest])
+    return df.withColumn("_copy_rank", F.row_number().over(w)).where(F.col("_copy_rank") == 1).drop("_copy_rank")
 
 
 def trim_text(df: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS) -> DataFrame:

@@ -97,8 +97,10 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def write_summaries(fact: DataFrame, base: str, enabled: Sequence[str] | None = None) -> list[str]:
     """Write each enabled summary to ``base/<name>``, replacing earlier content."""
     written = []
-    for name, df in S.summary_set(fact, enabled).items():
-        sinks.write_parquet(df, os.path.join(base, name))
+    names = list(S.PUBLISHED_SUMMARIES) if enabled is None else list(enabled)
+    for name in names:
+        # Files keep no row order, so the folder gets the groups without the global sort.
+        sinks.write_parquet(S.PUBLISHED_SUMMARIES[name].aggregate(fact), os.path.join(base, name))
         written.append(name)
     return written
 
