@@ -180,9 +180,14 @@ SALES_BY_PAYMENT = _with(f"""
 SELECT payment_method, {TXN}, {revenue("total_revenue")}, {mean_amount("avg_transaction_value")}
 FROM enrich_sales GROUP BY payment_method ORDER BY total_transactions DESC, payment_method ASC NULLS LAST""")
 
-DAILY_SALES = _with(f"""
+def daily_sales_over(source: str = "txn_feed") -> str:
+    """Daily sales over the feed rows that ``source`` selects."""
+    return _with(f"""
 SELECT transaction_date, day_name, {TXN}, {UNITS}, {revenue("daily_revenue")}, {mean_amount("avg_transaction_value")}
-FROM enrich_sales GROUP BY transaction_date, day_name ORDER BY transaction_date ASC NULLS FIRST""")
+FROM enrich_sales GROUP BY transaction_date, day_name ORDER BY transaction_date ASC NULLS FIRST""", source)
+
+
+DAILY_SALES = daily_sales_over()
 
 CUSTOMER_SUMMARY = _with(f"""
 SELECT customer_id, count(transaction_id) AS total_purchases, sum(quantity)::BIGINT AS total_items_bought,
