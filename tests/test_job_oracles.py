@@ -21,6 +21,7 @@ CASES = {
     "null_profile_by_column_and_file": (quality.null_profile_by_column_and_file, quality_sql.NULL_PROFILE_BY_COLUMN_AND_FILE),
     "file_quality_gate": (quality.file_quality_gate, quality_sql.FILE_QUALITY_GATE),
     "revenue_reconciliation": (quality.revenue_reconciliation, quality_sql.REVENUE_RECONCILIATION),
+    "late_rows_by_file": (quality.late_rows_by_file, quality_sql.LATE_ROWS_BY_FILE),
     "upsert_fact_history": (warehouse.upsert_fact_history, warehouse_sql.UPSERT_FACT_HISTORY),
     "category_sales_after_merge": (warehouse.category_sales_after_merge, warehouse_sql.CATEGORY_SALES_AFTER_MERGE),
     "merge_change_summary": (warehouse.merge_change_summary, warehouse_sql.MERGE_CHANGE_SUMMARY),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.warehouse import load_time_literal
@@ -56,18 +56,15 @@ def success_entries(
 ) -> DataFrame:
     """New log rows marking ``files`` (one column ``source_file``) as loaded.
 
-    Each file gets the attempt after its last logged one; run ids continue
-    after the largest in the log.  Numbering runs over the files of one load,
-    which are few compared with their rows.
+    Each file gets the attempt after its last logged one.  Run ids are
+    unique and above every id in the log; they come from
+    ``monotonically_increasing_id``, so numbering needs no single task.
     """
     previous = log.groupBy("source_file").agg(F.max("attempt").alias("_last_attempt"))
     top_run = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).scalar()
-    numbered = (
-        files.join(previous, "source_file", "left")
-        .withColumn("_seq", F.row_number().over(Window.orderBy("source_file")))
-    )
+    numbered = files.join(previous, "source_file", "left")
     return numbered.select(
-        (top_run + F.col("_seq")).cast("long").alias("run_id"),
+        (top_run + 1 + F.monotonically_increasing_id()).cast("long").alias("run_id"),
         "source_file",
         (F.coalesce(F.col("_last_attempt"), F.lit(0)) + 1).cast("int").alias("attempt"),
         load_time_literal(started_at).alias("started_at"),

@@ -197,3 +197,17 @@ def arrival_lag_profile(df: DataFrame) -> DataFrame:
     return lagged.groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files")
     ).orderBy("lag_days")
+
+
+def late_rows_by_file(df: DataFrame, max_lateness_days: int = 3) -> DataFrame:
+    """Per delivery file: rows, rows with a readable date, and rows dated more than
+    ``max_lateness_days`` before the file's UTC arrival day, with that share."""
+    lag = F.datediff(utc_date("received_at"), strict_date("transaction_date"))
+    per_file = df.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(lag).alias("dated_rows"),
+        F.count_if(lag > max_lateness_days).alias("late_rows"),
+    )
+    return per_file.withColumn(
+        "late_pct", F.when(F.col("dated_rows") > 0, F.lit(100.0) * F.col("late_rows") / F.col("dated_rows"))
+    )

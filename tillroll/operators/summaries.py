@@ -234,6 +234,13 @@ WEEKDAY_SALES = Summary(
     [asc("day_of_week", nulls_first=True)],
     "total_revenue",
 )
+STORE_DAILY_SALES = Summary(
+    "store_daily_sales",
+    ["store_id", "transaction_date"],
+    [transactions(), units(), revenue(), mean_amount()],
+    [asc("store_id"), asc("transaction_date", nulls_first=True)],
+    "total_revenue",
+)
 PRICE_TIER_BANDS = Summary(
     "price_tier",
     ["price_tier"],

@@ -20,6 +20,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,12 +137,17 @@ def run_batch(
     start = time.monotonic()
     fact_path = os.path.join(output_base, FACT_FOLDER)
     counts = write_fact(raw, fact_path)
-    fact = read_fact(spark, fact_path)
-    names = write_summaries(fact, os.path.join(output_base, SUMMARY_FOLDER), enabled)
-    sinks.write_parquet(R.summary_report(fact), os.path.join(output_base, REPORT_FOLDER))
-    if warehouse is not None:
-        summaries = {n: spark.read.parquet(os.path.join(output_base, SUMMARY_FOLDER, n)) for n in names}
-        write_warehouse_tables(fact, summaries, warehouse)
+    # The summaries share one cached copy of the written fact; its lineage is
+    # the written files, so a lost executor recomputes from them, not the input.
+    fact = read_fact(spark, fact_path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = write_summaries(fact, os.path.join(output_base, SUMMARY_FOLDER), enabled)
+        sinks.write_parquet(R.summary_report(fact), os.path.join(output_base, REPORT_FOLDER))
+        if warehouse is not None:
+            summaries = {n: spark.read.parquet(os.path.join(output_base, SUMMARY_FOLDER, n)) for n in names}
+            write_warehouse_tables(fact, summaries, warehouse)
+    finally:
+        fact.unpersist()
     duration = time.monotonic() - start
     return spark.createDataFrame(
         [("success", counts.rows_written, float(duration), names)], RUN_RESULT_SCHEMA

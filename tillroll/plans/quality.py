@@ -86,3 +86,8 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         (overall / F.lit(100)).cast("double").alias("overall_revenue"),
         ((F.col("_cents") - overall) / F.lit(100)).cast("double").alias("difference"),
     )
+
+
+def late_rows_by_file(spark: SparkSession, tables_dir: str, max_lateness_days: int = 3) -> DataFrame:
+    """Which delivery files carry sales that arrived late, to chase slow stores."""
+    return Q.late_rows_by_file(read_txn_feed(spark, tables_dir, with_delivery=True), max_lateness_days)

@@ -122,3 +122,15 @@ REVENUE_RECONCILIATION = _with(
         for name, keys in _SUMMARY_KEYS.items()
     )
 )
+
+LATE_ROWS_BY_FILE = """
+SELECT source_file, count(*) AS rows, count(lag) AS dated_rows, count(*) FILTER (WHERE lag > 3) AS late_rows,
+  CASE WHEN count(lag) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE lag > 3) / count(lag) END AS late_pct
+FROM (
+  SELECT source_file,
+    (received_at AT TIME ZONE 'UTC')::DATE -
+      CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN try_strptime(transaction_date, '%Y-%m-%d')::DATE END AS lag
+  FROM txn_feed)
+GROUP BY source_file
+"""

@@ -208,3 +208,8 @@ def daily_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.summary_report(fact(spark, tables_dir))
+
+
+def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per store and day, the grain store managers read."""
+    return S.STORE_DAILY_SALES.compute(fact(spark, tables_dir))

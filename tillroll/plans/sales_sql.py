@@ -257,3 +257,8 @@ TOP_PRODUCTS = (
 TOP_CUSTOMERS = "SELECT customer_id, total_spent FROM (" + CUSTOMER_SUMMARY + "\nLIMIT 10)"
 CATEGORY_REVENUE = "SELECT category, total_revenue FROM (" + SALES_BY_CATEGORY + ")"
 DAILY_REVENUE_TREND = "SELECT transaction_date, daily_revenue FROM (" + DAILY_SALES + ")"
+
+STORE_DAILY_SALES = _with(f"""
+SELECT store_id, transaction_date, {TXN}, {UNITS}, {revenue("total_revenue")}, {mean_amount("avg_transaction_value")}
+FROM enrich_sales GROUP BY store_id, transaction_date
+ORDER BY store_id ASC NULLS LAST, transaction_date ASC NULLS FIRST""")
