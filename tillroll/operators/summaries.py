@@ -336,3 +336,56 @@ def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
         (F.col("_prev_cents") / F.lit(100)).cast("double").alias("prev_revenue"),
         F.when(F.col("_prev_cents") != 0, growth).alias("growth_pct"),
     ).orderBy("year", "month")
+
+
+# -- running summaries from signed rows -------------------------------------------------
+#
+# A streaming summary is kept as partial sums per group.  Rows carry a sign
+# (+1 added, -1 withdrawn); every invertible measure (counts, sums, exact
+# means) is a signed sum, so adding a batch's signed partials to the running
+# partials gives the partials of the new state.  Minimum and maximum are not
+# invertible and are not supported here.
+
+_INVERTIBLE = {"transactions", "rows", "units", "revenue", "mean_amount", "mean_price"}
+
+
+def _signed_partials(m: Measure, sign: Column) -> list[Column]:
+    n = m.name
+
+    def ones(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), sign).otherwise(0)
+
+    if m.kind == "transactions":
+        return [F.sum(ones("transaction_id")).alias(n)]
+    if m.kind == "rows":
+        return [F.sum(sign).alias(n)]
+    if m.kind == "units":
+        return [F.sum(sign * F.col("quantity").cast("long")).alias(n)]
+    if m.kind in ("revenue", "mean_amount"):
+        c = m.column or "total_amount"
+        return [F.sum(sign * cents(c)).alias(f"_{n}_cents"), F.sum(ones(c)).alias(f"_{n}_n")]
+    if m.kind == "mean_price":
+        c = m.column or "unit_price"
+        return [F.sum(sign * money(c)).alias(f"_{n}_sum"), F.sum(ones(c)).alias(f"_{n}_n")]
+    raise ValueError(f"measure {m.name} ({m.kind}) cannot be maintained from signed rows")
+
+
+def signed_partials(summary: Summary, rows: DataFrame, sign: str = "sign") -> DataFrame:
+    """Per group: the signed partial sums of ``rows`` and the signed row count ``_rows``."""
+    s = F.col(sign)
+    aggs = [F.sum(s).alias("_rows")] + [p for m in summary.measures for p in _signed_partials(m, s)]
+    return rows.groupBy(*summary.keys).agg(*aggs)
+
+
+def add_partials(summary: Summary, running: DataFrame, delta: DataFrame) -> DataFrame:
+    """Running partials plus a batch's signed partials; groups left with no rows drop out."""
+    value_cols = [c for c in delta.columns if c not in summary.keys]
+    both = running.select(*summary.keys, *value_cols).unionByName(delta.select(*summary.keys, *value_cols))
+    summed = both.groupBy(*summary.keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+    return summed.where(F.col("_rows") > 0)
+
+
+def finish_partials(summary: Summary, partials: DataFrame) -> DataFrame:
+    """The summary's columns from its partial sums, in its order."""
+    out = partials.select(*[F.col(k) for k in summary.keys], *[m.final() for m in summary.measures])
+    return out.orderBy(*[k.to_column() for k in summary.order]) if summary.order else out
