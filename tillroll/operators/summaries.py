@@ -346,42 +346,45 @@ def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
 # partials gives the partials of the new state.  Minimum and maximum are not
 # invertible and are not supported here.
 
-_INVERTIBLE = {"transactions", "rows", "units", "revenue", "mean_amount", "mean_price"}
+# Type of running price sums: wide enough for any number of exact prices.
+PARTIAL_DECIMAL = "decimal(38,8)"
 
 
-def _signed_partials(m: Measure, sign: Column) -> list[Column]:
+def _signed_values(m: Measure, sign: Column) -> list[Column]:
+    """One row's signed contribution to each partial sum of ``m``."""
     n = m.name
 
-    def ones(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), sign).otherwise(0)
+    def present(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), sign).otherwise(0).cast("long")
 
     if m.kind == "transactions":
-        return [F.sum(ones("transaction_id")).alias(n)]
+        return [present("transaction_id").alias(n)]
     if m.kind == "rows":
-        return [F.sum(sign).alias(n)]
+        return [sign.cast("long").alias(n)]
     if m.kind == "units":
-        return [F.sum(sign * F.col("quantity").cast("long")).alias(n)]
+        return [(sign * F.col("quantity").cast("long")).cast("long").alias(n)]
     if m.kind in ("revenue", "mean_amount"):
         c = m.column or "total_amount"
-        return [F.sum(sign * cents(c)).alias(f"_{n}_cents"), F.sum(ones(c)).alias(f"_{n}_n")]
+        return [(sign * cents(c)).cast("long").alias(f"_{n}_cents"), present(c).alias(f"_{n}_n")]
     if m.kind == "mean_price":
         c = m.column or "unit_price"
-        return [F.sum(sign * money(c)).alias(f"_{n}_sum"), F.sum(ones(c)).alias(f"_{n}_n")]
+        return [(sign * money(c)).cast(PARTIAL_DECIMAL).alias(f"_{n}_sum"), present(c).alias(f"_{n}_n")]
     raise ValueError(f"measure {m.name} ({m.kind}) cannot be maintained from signed rows")
 
 
 def signed_partials(summary: Summary, rows: DataFrame, sign: str = "sign") -> DataFrame:
-    """Per group: the signed partial sums of ``rows`` and the signed row count ``_rows``."""
+    """Each row's signed contributions to the partial sums, with the signed row count ``_rows``."""
     s = F.col(sign)
-    aggs = [F.sum(s).alias("_rows")] + [p for m in summary.measures for p in _signed_partials(m, s)]
-    return rows.groupBy(*summary.keys).agg(*aggs)
+    values = [s.cast("long").alias("_rows")] + [v for m in summary.measures for v in _signed_values(m, s)]
+    return rows.select(*summary.keys, *values)
 
 
 def add_partials(summary: Summary, running: DataFrame, delta: DataFrame) -> DataFrame:
-    """Running partials plus a batch's signed partials; groups left with no rows drop out."""
+    """Running partials plus signed contributions, in one aggregation; groups left with no rows drop out."""
     value_cols = [c for c in delta.columns if c not in summary.keys]
     both = running.select(*summary.keys, *value_cols).unionByName(delta.select(*summary.keys, *value_cols))
-    summed = both.groupBy(*summary.keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+    types = dict(delta.dtypes)
+    summed = both.groupBy(*summary.keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in value_cols])
     return summed.where(F.col("_rows") > 0)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.delivery_csv import lines_of_files, read_delivery_lines
+from tillroll.streaming.ingest import start_with_partitions
 
 RAW = "raw"
 
@@ -40,6 +41,7 @@ def start_csv_landing(
     checkpoint: str,
     source_name: Callable[[Column], Column] = lambda path: path,
     files_per_trigger: int = 1,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse files available now in ``landing`` and append their records to ``output/raw``.
 
@@ -51,13 +53,13 @@ def start_csv_landing(
         records = read_delivery_lines(lines_of_files(files))
         records.write.mode("overwrite").parquet(os.path.join(output, RAW, f"batch_id={batch_id}"))
 
-    return (
+    writer = (
         uploaded_files(spark, landing, files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_partitions(spark, writer, shuffle_partitions)
 
 
 def run_csv_landing(spark: SparkSession, landing: str, output: str, checkpoint: str, **options) -> None:
