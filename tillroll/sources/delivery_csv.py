@@ -132,7 +132,11 @@ def lines_of_files(files: DataFrame, path_column: str = "source_file") -> DataFr
 
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse every CSV file under ``path`` by the same rules, with file and line."""
+    """Parse every CSV file under ``path`` by the same rules, with file and line.
+
+    Each file is read whole by one task, which suits uploaded files; for large
+    files use :func:`read_csv_folder`, which splits them.
+    """
     files = (
         spark.read.format("text")
         .option("wholetext", "true")
@@ -141,3 +145,36 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     )
     # The empty piece after a final newline is a blank line, which parsing skips.
     return read_delivery_lines(lines_of_files(files))
+
+
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Large delivery files under ``path``, split across tasks, with ``source_file``.
+
+    Spark's CSV reader splits files by byte range, so one huge file is read by
+    many tasks; it skips each file's header and blank lines, binds fields by
+    position to the fixed eleven text columns (never inferring a schema),
+    drops extra fields and reads empty fields as null.  Header lines repeated
+    inside a file are removed, and the two numeric fields are typed by the
+    same strict rules as :func:`read_delivery_lines`.  Line numbers are not
+    known to a split reader and are not returned.
+    """
+    text_schema = ", ".join(f"`{c}` STRING" for c in FEED_COLUMNS)
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    repeated_header = F.lit(True)
+    for c in FEED_COLUMNS:
+        repeated_header = repeated_header & F.col(c).eqNullSafe(F.lit(c))
+    rows = raw.where(~repeated_header)
+    typed = {c: F.col(c) for c in FEED_COLUMNS}
+    typed["quantity"] = typed_quantity(F.col("quantity"))
+    typed["unit_price"] = typed_price(F.col("unit_price"))
+    return rows.select(*[typed[c].alias(c) for c in FEED_COLUMNS], F.col("_metadata.file_path").alias("source_file"))
