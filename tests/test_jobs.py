@@ -146,3 +146,14 @@ def test_approximations_within_bounds(spark, medium_dir):
 def test_enrich_matches_clean_then_enrich(spark, small_dir):
     raw = read_txn_feed(spark, small_dir)
     assert_same_rows(sales.enrich_sales(spark, small_dir).collect(), E.enrich_sales(C.clean_sales(raw)).collect())
+
+
+def test_sql_over_published_outputs(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="outputs-")
+    batch.run_batch(spark, read_txn_feed(spark, small_dir), out)
+    views = batch.register_outputs(spark, out)
+    assert views[0] == "sales_transactions" and "customer_summary" in views
+    monthly = spark.sql(batch.DEFAULT_OUTPUT_SQL).collect()
+    assert sum(r["transactions"] for r in monthly) == spark.table("sales_transactions").count()
+    top = spark.sql("SELECT customer_id, total_spent FROM customer_summary ORDER BY total_spent DESC, customer_id LIMIT 10")
+    assert_same_rows(top.collect(), sales.top_customers(spark, small_dir).collect(), "top customers")
