@@ -157,3 +157,15 @@ def test_sql_over_published_outputs(spark, small_dir):
     assert sum(r["transactions"] for r in monthly) == spark.table("sales_transactions").count()
     top = spark.sql("SELECT customer_id, total_spent FROM customer_summary ORDER BY total_spent DESC, customer_id LIMIT 10")
     assert_same_rows(top.collect(), sales.top_customers(spark, small_dir).collect(), "top customers")
+
+
+def test_gated_load_skips_failing_files(spark, small_dir):
+    from tillroll.operators import quality as Q
+
+    feed = read_txn_feed(spark, small_dir, with_delivery=True)
+    log = read_load_log(spark, small_dir)
+    state = tempfile.mkdtemp(prefix="gated-")
+    verdicts = {r["source_file"]: r["passed"] for r in Q.file_quality(feed, 10_000).collect()}
+    assert not any(verdicts.values())  # no file holds 10,000 rows at this scale
+    loaded = loads.load_pending_files(spark, feed, log, state, gate=True, min_records=10_000)
+    assert loaded.count() == 0

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,7 +34,13 @@ from tillroll.runtime import run_dir
 from tillroll.schema import FACT_COLUMNS, FEED_COLUMNS
 from tillroll.sources import sinks
 from tillroll.sources.delivery_csv import read_delivery_lines
-from tillroll.sources.jdbc import WarehouseConnection, write_warehouse_tables
+from tillroll.sources.jdbc import (
+    FACT_TABLE,
+    SUMMARY_TABLE_PREFIX,
+    WarehouseConnection,
+    table_row_counts,
+    write_warehouse_tables,
+)
 from tillroll.sources.tables import read_feed_lines, read_txn_feed
 
 FACT_FOLDER = "transformed_sales"
@@ -95,15 +102,24 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_partitioned(spark, path, FACT_COLUMNS)
 
 
-def write_summaries(fact: DataFrame, base: str, enabled: Sequence[str] | None = None) -> list[str]:
-    """Write each enabled summary to ``base/<name>``, replacing earlier content."""
-    written = []
+def write_summaries(fact: DataFrame, base: str, enabled: Sequence[str] | None = None, parallel: bool = True) -> list[str]:
+    """Write each enabled summary to ``base/<name>``, replacing earlier content.
+
+    The summaries are independent jobs over the same fact; with ``parallel``
+    they are submitted together from driver threads, so the cluster runs
+    their stages side by side.  Any failure is raised.
+    """
     names = list(S.PUBLISHED_SUMMARIES) if enabled is None else list(enabled)
-    for name in names:
+
+    def write(name: str) -> str:
         # Files keep no row order, so the folder gets the groups without the global sort.
         sinks.write_parquet(S.PUBLISHED_SUMMARIES[name].aggregate(fact), os.path.join(base, name))
-        written.append(name)
-    return written
+        return name
+
+    if not parallel or len(names) < 2:
+        return [write(n) for n in names]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return list(pool.map(write, names))
 
 
 def summary_folder_totals(spark: SparkSession, base: str, names: Sequence[str]) -> DataFrame:
@@ -234,3 +250,15 @@ def sql_over_outputs(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_OU
     run_batch(spark, read_txn_feed(spark, tables_dir), base)
     register_outputs(spark, base)
     return spark.sql(sql)
+
+
+def load_warehouse_tables(spark: SparkSession, tables_dir: str, connection: WarehouseConnection) -> DataFrame:
+    """Replace the warehouse fact and summary tables through ``connection``; row counts read back.
+
+    The content is published to a run folder first, so the database receives
+    the written files' rows and the input is read once.
+    """
+    base = run_dir(spark, "warehouse")
+    run_batch(spark, read_txn_feed(spark, tables_dir), base, warehouse=connection)
+    tables = [FACT_TABLE] + [f"{SUMMARY_TABLE_PREFIX}{n}" for n in S.PUBLISHED_SUMMARIES]
+    return table_row_counts(spark, tables, connection)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import clean as C
 from tillroll.operators import enrich as E
 from tillroll.operators import loads as L
+from tillroll.operators import quality as Q
 from tillroll.runtime import run_dir
 from tillroll.schema import FEED_COLUMNS
 from tillroll.sources.tables import read_load_log, read_txn_feed
@@ -34,9 +35,15 @@ def load_pending_files(
     log: DataFrame,
     state_dir: str,
     load_time: dt.datetime | None = None,
+    gate: bool = False,
+    min_records: int = 10,
+    max_null_percentage: float = 5.0,
 ) -> DataFrame:
     """Load the feed rows of files that have no successful attempt yet.
 
+    With ``gate`` only pending files that pass the file quality limits are
+    loaded and logged; the others stay pending.
+
     ``log`` is the load log kept so far; entries this job appends live in
     ``state_dir/load_log`` and count as part of it, so a rerun after success
     finds nothing pending.  The loaded rows are appended to
@@ -46,7 +53,10 @@ def load_pending_files(
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     log_path = os.path.join(state_dir, LOG_FOLDER)
     full_log = log.select(*L.LOG_COLUMNS).unionByName(_read_appended(spark, log_path, log.select(*L.LOG_COLUMNS)))
-    pending = L.pending_rows(feed, full_log).persist()
+    pending = L.pending_rows(feed, full_log)
+    if gate:
+        pending = Q.gate_files(pending, Q.file_quality(pending, min_records, max_null_percentage))
+    pending = pending.persist()
     try:
         files = pending.select("source_file").distinct()
         out_path = os.path.join(state_dir, FACT_FOLDER, f"load={load_time.strftime('%Y%m%dT%H%M%S%f')}")
