@@ -7,7 +7,6 @@ comes from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -31,10 +30,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    # Jobs write under the session's spark.checkpoint.dir; where it is unset
+    # the library sets a fresh local folder itself.
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-ckpt-"))
     yield session
     session.stop()
 

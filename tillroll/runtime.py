@@ -29,8 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return os.path.dirname(current.rstrip("/"))
     configured = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, configured)
+    except Exception:
+        # Some deployments reject core settings on a live session; the
+        # context's checkpoint folder above is what jobs read back.
+        pass
     return configured
 
 
