@@ -45,13 +45,14 @@ CASES = {
     "category_revenue": (sales.category_revenue, sales_sql.CATEGORY_REVENUE),
     "daily_revenue_trend": (sales.daily_revenue_trend, sales_sql.DAILY_REVENUE_TREND),
     "store_daily_sales": (sales.store_daily_sales, sales_sql.STORE_DAILY_SALES),
+    "customer_repeat_rate": (sales.customer_repeat_rate, sales_sql.CUSTOMER_REPEAT_RATE),
 }
 
 ORDERED = {
     "sales_by_category", "sales_by_region", "sales_by_payment", "daily_sales", "customer_summary",
     "product_performance", "store_performance", "monthly_category_sales", "weekday_sales",
     "monthly_revenue_growth", "top_categories", "regional_ranking", "top_products", "top_customers",
-    "category_revenue", "daily_revenue_trend", "store_daily_sales",
+    "category_revenue", "daily_revenue_trend", "store_daily_sales", "customer_repeat_rate",
 }
 
 

@@ -392,3 +392,30 @@ def finish_partials(summary: Summary, partials: DataFrame) -> DataFrame:
     """The summary's columns from its partial sums, in its order."""
     out = partials.select(*[F.col(k) for k in summary.keys], *[m.final() for m in summary.measures])
     return out.orderBy(*[k.to_column() for k in summary.order]) if summary.order else out
+
+
+def customer_repeat_rate(fact: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per month of first purchase: customers, those who bought again within ``window_days``, and the rate.
+
+    A customer's purchase days are collected as a set: it holds at most one
+    entry per calendar day in the data, whatever the customer's row count,
+    so the shared walk-in account costs no more than any other customer.
+    """
+    days = (
+        fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_set("transaction_date")).alias("_days"))
+    )
+    first = F.col("_days")[0]
+    second = F.get(F.col("_days"), 1)
+    per_customer = days.select(
+        F.year(first).alias("cohort_year"),
+        F.month(first).alias("cohort_month"),
+        (second.isNotNull() & (F.datediff(second, first) <= window_days)).alias("_repeat"),
+    )
+    return (
+        per_customer.groupBy("cohort_year", "cohort_month")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_repeat").alias("repeat_customers"))
+        .withColumn("repeat_rate", F.col("repeat_customers").cast("double") / F.col("customers").cast("double"))
+        .orderBy("cohort_year", "cohort_month")
+    )

@@ -213,3 +213,8 @@ def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per store and day, the grain store managers read."""
     return S.STORE_DAILY_SALES.compute(fact(spark, tables_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month came back within 30 days."""
+    return S.customer_repeat_rate(fact(spark, tables_dir))

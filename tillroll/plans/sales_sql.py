@@ -262,3 +262,19 @@ STORE_DAILY_SALES = _with(f"""
 SELECT store_id, transaction_date, {TXN}, {UNITS}, {revenue("total_revenue")}, {mean_amount("avg_transaction_value")}
 FROM enrich_sales GROUP BY store_id, transaction_date
 ORDER BY store_id ASC NULLS LAST, transaction_date ASC NULLS FIRST""")
+
+CUSTOMER_REPEAT_RATE = _with("""
+, purchase_days AS (
+  SELECT DISTINCT customer_id, transaction_date FROM enrich_sales
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(transaction_date) AS first_day FROM purchase_days GROUP BY customer_id),
+seconds AS (
+  SELECT p.customer_id, min(p.transaction_date) AS second_day
+  FROM purchase_days p JOIN firsts f USING (customer_id)
+  WHERE p.transaction_date > f.first_day GROUP BY p.customer_id)
+SELECT year(first_day)::INTEGER AS cohort_year, month(first_day)::INTEGER AS cohort_month,
+  count(*) AS customers,
+  count(*) FILTER (WHERE second_day IS NOT NULL AND second_day - first_day <= 30) AS repeat_customers,
+  (count(*) FILTER (WHERE second_day IS NOT NULL AND second_day - first_day <= 30))::DOUBLE / count(*)::DOUBLE AS repeat_rate
+FROM firsts LEFT JOIN seconds USING (customer_id)
+GROUP BY cohort_year, cohort_month ORDER BY cohort_year, cohort_month""")
