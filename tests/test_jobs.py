@@ -169,3 +169,14 @@ def test_gated_load_skips_failing_files(spark, small_dir):
     assert not any(verdicts.values())  # no file holds 10,000 rows at this scale
     loaded = loads.load_pending_files(spark, feed, log, state, gate=True, min_records=10_000)
     assert loaded.count() == 0
+
+
+def test_quality_gate_stops_before_writing(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="gated-batch-")
+    raw = read_txn_feed(spark, small_dir)
+    try:
+        batch.run_batch(spark, raw, out, gates=batch.QualityGates(min_records=10**9))
+        raise AssertionError("the gate should have failed")
+    except batch.QualityGateError as e:
+        assert "fewer than" in str(e)
+    assert os.listdir(out) == []

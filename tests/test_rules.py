@@ -133,3 +133,10 @@ def test_strict_dates(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(strict_date("d")).collect()]
     assert got == [dt.date(2024, 2, 29)] + [None] * 8
+
+
+def test_legacy_category_style_in_pipeline(edge_feed):
+    cats = {r["category"] for r in C.clean_sales(edge_feed, category_style="legacy").collect()}
+    assert cats == {"KITCHENitchen", "HOME DECORome decor", "Unknown", "HI-FIi-Fi"}
+    with pytest.raises(ValueError):
+        C.clean_sales(edge_feed, category_style="title")

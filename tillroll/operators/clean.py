@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_date
-from tillroll.functions.text import capitalize_first, trim_spaces
+from tillroll.functions.text import capitalize_first, legacy_label, trim_spaces
 from tillroll.schema import FEED_COLUMNS, TRIMMED_COLUMNS
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -53,9 +53,21 @@ def trim_text(df: DataFrame, columns: Sequence[str] = TRIMMED_COLUMNS) -> DataFr
     return df.withColumns({c: trim_spaces(c) for c in columns})
 
 
-def standardize_category(df: DataFrame, column: str = "category", unknown: str = UNKNOWN_CATEGORY) -> DataFrame:
-    """A null category becomes ``unknown``; otherwise its first character is upper-cased."""
-    return df.withColumn(column, F.coalesce(capitalize_first(column), F.lit(unknown)))
+CATEGORY_STYLES = ("capitalized", "legacy")
+
+
+def standardize_category(
+    df: DataFrame, column: str = "category", unknown: str = UNKNOWN_CATEGORY, style: str = "capitalized"
+) -> DataFrame:
+    """A null category becomes ``unknown``; otherwise its first character is upper-cased.
+
+    ``style="legacy"`` writes the labels an earlier release produced
+    (``FURNITUREurniture``), for parity with tables it loaded.
+    """
+    if style not in CATEGORY_STYLES:
+        raise ValueError(f"unknown category style {style!r}")
+    label = capitalize_first(column) if style == "capitalized" else legacy_label(column)
+    return df.withColumn(column, F.coalesce(label, F.lit(unknown)))
 
 
 def default_category(df: DataFrame, column: str = "category", unknown: str = UNKNOWN_CATEGORY) -> DataFrame:
@@ -91,15 +103,15 @@ def apply_defaults(df: DataFrame) -> DataFrame:
     return default_price(default_quantity(df))
 
 
-def standardize(df: DataFrame) -> DataFrame:
-    """Steps 2 to 5 of cleaning, applied row by row to deduplicated rows."""
-    return apply_defaults(parse_dates(standardize_category(trim_text(df))))
+def standardize(df: DataFrame, category_style: str = "capitalized") -> DataFrame:
+    """Trimming, category, date and defaults, applied row by row to deduplicated rows."""
+    return apply_defaults(parse_dates(standardize_category(trim_text(df), style=category_style)))
 
 
-def clean_sales(df: DataFrame) -> DataFrame:
+def clean_sales(df: DataFrame, category_style: str = "capitalized") -> DataFrame:
     """Deduplicate, trim, standardise, default and validate; eleven columns out."""
     deduped = dedupe_transactions(df.select(*FEED_COLUMNS))
-    return filter_valid(standardize(deduped)).select(*FEED_COLUMNS)
+    return filter_valid(standardize(deduped, category_style)).select(*FEED_COLUMNS)
 
 
 def quarantine(feed: DataFrame) -> DataFrame:

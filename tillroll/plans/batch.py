@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import clean as C
 from tillroll.operators import enrich as E
+from tillroll.operators import quality as Q
 from tillroll.operators import ranking as R
 from tillroll.operators import summaries as S
 from tillroll.runtime import run_dir
@@ -139,18 +140,45 @@ def summary_folder_totals(spark: SparkSession, base: str, names: Sequence[str])
     return out
 
 
+class QualityGateError(RuntimeError):
+    """The input failed a quality gate; nothing was written."""
+
+
+@dataclass(frozen=True)
+class QualityGates:
+    """Limits that must hold before a run may write anything."""
+
+    min_records: int = 10
+    max_null_percentage: float = 5.0
+
+
+def enforce_gates(raw: DataFrame, gates: QualityGates) -> None:
+    """Raise :class:`QualityGateError` when the input breaks a gate (one small aggregation)."""
+    count = Q.check_min_records(raw, gates.min_records).collect()[0]
+    failures = [] if count["passed"] else [f"{count['rows']} rows, fewer than {gates.min_records}"]
+    nulls = Q.check_null_rate(raw, gates.max_null_percentage).where(~F.col("passed")).collect()
+    failures += [f"{r['column_name']} is {r['null_pct']:.2f}% null" for r in nulls]
+    if failures:
+        raise QualityGateError("; ".join(failures))
+
+
 def run_batch(
     spark: SparkSession,
     raw: DataFrame,
     output_base: str,
     warehouse: WarehouseConnection | None = None,
     enabled: Sequence[str] | None = None,
+    gates: QualityGates | None = None,
 ) -> DataFrame:
     """Run the whole batch over ``raw`` feed rows and return the one-row run result.
 
+    With ``gates`` the input is checked first and a failing input stops the
+    run before anything is written (at the cost of one more pass over it).
     Any failure raises; no result row is produced for a failed run.
     """
     start = time.monotonic()
+    if gates is not None:
+        enforce_gates(raw.select(*FEED_COLUMNS), gates)
     fact_path = os.path.join(output_base, FACT_FOLDER)
     counts = write_fact(raw, fact_path)
     # The summaries share one cached copy of the written fact; its lineage is
