@@ -132,3 +132,21 @@ def test_filter_keeps_zero_price_and_drops_nan(spark):
             ("C", "c", "p", "n", "k", 1, float("inf"), "2024-01-01", "s", "North", "Cash")]
     kept = C.filter_valid(spark.createDataFrame(rows, FEED_SCHEMA)).select("transaction_id").collect()
     assert [r[0] for r in kept] == ["A"]
+
+
+@settings(max_examples=2, deadline=None)
+@given(st.lists(st.text(alphabet="abcXYZ-é ß", min_size=0, max_size=8), min_size=1, max_size=40))
+def test_legacy_repair_restores_labels(spark, labels):
+    from tillroll.functions.text import legacy_label, repair_legacy_label
+
+    df = spark.createDataFrame([(s,) for s in labels], "s string")
+    out = df.select(
+        "s",
+        repair_legacy_label(legacy_label("s")).alias("once"),
+    ).collect()
+    for r in out:
+        s = r["s"]
+        if len(s) >= 2 and len(s.upper()) == len(s) and s[0].upper() == s[0]:
+            # A label starting with a capital, whose upper-case form keeps its
+            # length, comes back exactly.
+            assert r["once"] == s

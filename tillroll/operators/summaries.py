@@ -419,3 +419,27 @@ def customer_repeat_rate(fact: DataFrame, window_days: int = 30) -> DataFrame:
         .withColumn("repeat_rate", F.col("repeat_customers").cast("double") / F.col("customers").cast("double"))
         .orderBy("cohort_year", "cohort_month")
     )
+
+
+def payment_mix_by_region(fact: DataFrame) -> DataFrame:
+    """Per region, each payment method's transactions and revenue and their shares of the region.
+
+    Shares divide exact counts and cents; the region totals are windows over
+    the aggregated groups, a handful of payment methods per region.
+    """
+    grouped = fact.groupBy("region", "payment_method").agg(
+        F.count("transaction_id").alias("total_transactions"), F.sum(cents("total_amount")).alias("_cents")
+    )
+    region = Window.partitionBy("region")
+    txn_total = F.sum("total_transactions").over(region)
+    cents_total = F.sum("_cents").over(region)
+    return grouped.select(
+        "region",
+        "payment_method",
+        "total_transactions",
+        (F.col("_cents") / F.lit(100)).cast("double").alias("total_revenue"),
+        F.when(txn_total != 0, F.col("total_transactions").cast("double") / txn_total.cast("double")).alias(
+            "transaction_share"
+        ),
+        F.when(cents_total != 0, F.col("_cents").cast("double") / cents_total.cast("double")).alias("revenue_share"),
+    ).orderBy(F.col("region").asc_nulls_last(), F.col("total_transactions").desc(), F.col("payment_method").asc_nulls_last())

@@ -218,3 +218,8 @@ def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers of each first-purchase month came back within 30 days."""
     return S.customer_repeat_rate(fact(spark, tables_dir))
+
+
+def payment_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each payment method is used: its share of each region's transactions and revenue."""
+    return S.payment_mix_by_region(fact(spark, tables_dir))

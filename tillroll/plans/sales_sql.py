@@ -278,3 +278,13 @@ SELECT year(first_day)::INTEGER AS cohort_year, month(first_day)::INTEGER AS coh
   (count(*) FILTER (WHERE second_day IS NOT NULL AND second_day - first_day <= 30))::DOUBLE / count(*)::DOUBLE AS repeat_rate
 FROM firsts LEFT JOIN seconds USING (customer_id)
 GROUP BY cohort_year, cohort_month ORDER BY cohort_year, cohort_month""")
+
+PAYMENT_MIX_BY_REGION = _with("""
+SELECT region, payment_method, txn AS total_transactions, cents::DOUBLE / 100 AS total_revenue,
+  CASE WHEN sum(txn) OVER (PARTITION BY region) = 0 THEN NULL
+       ELSE txn::DOUBLE / (sum(txn) OVER (PARTITION BY region))::DOUBLE END AS transaction_share,
+  CASE WHEN sum(cents) OVER (PARTITION BY region) = 0 THEN NULL
+       ELSE cents::DOUBLE / (sum(cents) OVER (PARTITION BY region))::DOUBLE END AS revenue_share
+FROM (SELECT region, payment_method, count(transaction_id) AS txn, sum(amount_cents) AS cents
+      FROM enrich_sales GROUP BY region, payment_method)
+ORDER BY region ASC NULLS LAST, total_transactions DESC, payment_method ASC NULLS LAST""")
