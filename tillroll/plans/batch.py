@@ -169,11 +169,15 @@ def run_batch(
     warehouse: WarehouseConnection | None = None,
     enabled: Sequence[str] | None = None,
     gates: QualityGates | None = None,
+    cache_limit_bytes: int = 2 * 1024**3,
 ) -> DataFrame:
     """Run the whole batch over ``raw`` feed rows and return the one-row run result.
 
     With ``gates`` the input is checked first and a failing input stops the
     run before anything is written (at the cost of one more pass over it).
+    The summaries read the written fact; when it is at most
+    ``cache_limit_bytes`` on disk it is cached once for all of them,
+    otherwise each summary scans only the columns it needs.
     Any failure raises; no result row is produced for a failed run.
     """
     start = time.monotonic()
@@ -181,9 +185,11 @@ def run_batch(
         enforce_gates(raw.select(*FEED_COLUMNS), gates)
     fact_path = os.path.join(output_base, FACT_FOLDER)
     counts = write_fact(raw, fact_path)
-    # The summaries share one cached copy of the written fact; its lineage is
-    # the written files, so a lost executor recomputes from them, not the input.
-    fact = read_fact(spark, fact_path).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = read_fact(spark, fact_path)
+    if sinks.folder_bytes(spark, fact_path) <= cache_limit_bytes:
+        # A small fact is cached once for all summaries; its lineage is the
+        # written files, so a lost executor recomputes from them, not the input.
+        fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         names = write_summaries(fact, os.path.join(output_base, SUMMARY_FOLDER), enabled)
         sinks.write_parquet(R.summary_report(fact), os.path.join(output_base, REPORT_FOLDER))

@@ -39,3 +39,11 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) ->
     Partition columns come back at the end; selecting restores the order.
     """
     return spark.read.parquet(path).select(*columns)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``, from the file system's metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
