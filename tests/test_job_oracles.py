@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck
-from tillroll.plans import batch, batch_sql, loads, quality, quality_sql, warehouse, warehouse_sql
+from tillroll.plans import batch, batch_sql, loads, quality, quality_sql, uploads, uploads_sql, warehouse, warehouse_sql
 
 CASES = {
     "check_min_records": (quality.check_min_records, quality_sql.CHECK_MIN_RECORDS),
@@ -34,6 +34,9 @@ CASES = {
     "fact_month_slice": (batch.fact_month_slice, batch_sql.FACT_MONTH_SLICE),
     "stage_counts": (batch.stage_counts, batch_sql.STAGE_COUNTS),
     "write_summary_folders": (batch.write_summary_folders, batch_sql.WRITE_SUMMARY_FOLDERS),
+    "read_delivery_csv": (uploads.read_delivery_csv, uploads_sql.READ_DELIVERY_CSV),
+    "csv_bad_records": (uploads.csv_bad_records, uploads_sql.CSV_BAD_RECORDS),
+    "union_batches": (uploads.union_batches, uploads_sql.UNION_BATCHES),
 }
 
 
