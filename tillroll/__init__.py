@@ -14,6 +14,8 @@ Layout:
 * ``operators``  - cleaning, enrichment, summaries, rankings, checks, merges, sketches
 * ``plans``      - end-to-end jobs composed from the operators, one per published result
 * ``streaming``  - Structured Streaming versions of the ingest and the running summaries
+* ``session``    - session settings sized to the input (partitions, splits, broadcast bound)
+* ``runtime``    - where jobs write when the caller names no folder
 """
 
 __version__ = "0.1.0"
