@@ -47,6 +47,7 @@ CASES = {
     "store_daily_sales": (sales.store_daily_sales, sales_sql.STORE_DAILY_SALES),
     "customer_repeat_rate": (sales.customer_repeat_rate, sales_sql.CUSTOMER_REPEAT_RATE),
     "payment_mix_by_region": (sales.payment_mix_by_region, sales_sql.PAYMENT_MIX_BY_REGION),
+    "summary_report": (sales.summary_report, sales_sql.SUMMARY_REPORT),
 }
 
 ORDERED = {

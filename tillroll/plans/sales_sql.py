@@ -288,3 +288,23 @@ SELECT region, payment_method, txn AS total_transactions, cents::DOUBLE / 100 AS
 FROM (SELECT region, payment_method, count(transaction_id) AS txn, sum(amount_cents) AS cents
       FROM enrich_sales GROUP BY region, payment_method)
 ORDER BY region ASC NULLS LAST, total_transactions DESC, payment_method ASC NULLS LAST""")
+
+SUMMARY_REPORT = f"""
+SELECT 'overall' AS section, 1 AS rank, NULL::VARCHAR AS label, NULL::VARCHAR AS detail,
+  total_transactions AS transactions, NULL::BIGINT AS units, total_revenue AS revenue, avg_transaction_value AS average
+FROM ({OVERALL_STATS})
+UNION ALL
+SELECT 'top_categories', (row_number() OVER (ORDER BY total_revenue DESC, category ASC NULLS LAST))::INTEGER,
+  category, NULL, total_transactions, total_units_sold, total_revenue, avg_transaction_value
+FROM ({TOP_CATEGORIES})
+UNION ALL
+SELECT 'regions', (row_number() OVER (ORDER BY total_revenue DESC, region ASC NULLS LAST))::INTEGER,
+  region, NULL, total_transactions, total_units_sold, total_revenue, avg_transaction_value
+FROM ({REGIONAL_RANKING})
+UNION ALL
+SELECT 'top_products', (row_number() OVER (ORDER BY total_revenue DESC, product_id ASC NULLS LAST,
+    product_name ASC NULLS LAST, category ASC NULLS LAST))::INTEGER,
+  product_name, category, NULL, total_units_sold, total_revenue, NULL
+FROM ({PRODUCT_PERFORMANCE}
+LIMIT 5)
+"""
