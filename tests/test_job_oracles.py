@@ -34,6 +34,7 @@ CASES = {
     "fact_month_slice": (batch.fact_month_slice, batch_sql.FACT_MONTH_SLICE),
     "stage_counts": (batch.stage_counts, batch_sql.STAGE_COUNTS),
     "write_summary_folders": (batch.write_summary_folders, batch_sql.WRITE_SUMMARY_FOLDERS),
+    "sql_over_outputs": (batch.sql_over_outputs, batch_sql.SQL_OVER_OUTPUTS),
     "read_delivery_csv": (uploads.read_delivery_csv, uploads_sql.READ_DELIVERY_CSV),
     "csv_bad_records": (uploads.csv_bad_records, uploads_sql.CSV_BAD_RECORDS),
     "union_batches": (uploads.union_batches, uploads_sql.UNION_BATCHES),

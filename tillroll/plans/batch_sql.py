@@ -24,3 +24,8 @@ WRITE_SUMMARY_FOLDERS = _with(
         for name, keys in _SUMMARY_KEYS.items()
     )
 )
+
+# The default ad hoc query over the published outputs: monthly revenue from the fact.
+SQL_OVER_OUTPUTS = _with("""
+SELECT year, month, count(*) AS transactions, sum(total_amount) AS revenue
+FROM enrich_sales GROUP BY year, month ORDER BY year NULLS FIRST, month NULLS FIRST""")
