@@ -12,7 +12,6 @@ an item with fewer words is one phrase.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import carrying_other_columns
+from tillroll.llm.spans import cut_spans
 from tillroll.llm.words import NOT_ALPHANUMERIC, blocks, hash_words
 
 WINDOW = 10
@@ -172,13 +173,12 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def find_phrases(docs: DataFrame, phrases: Phrases, text: str) -> DataFrame:
-    """``docs`` with the word count, hit word spans and hit items of each row, added to those it has."""
+def find_phrases(docs: DataFrame, phrases: Phrases, text: str, known: bool) -> DataFrame:
+    """``docs`` with the word count, hit word spans and hit items of each row; with ``known``, added to those it has."""
     names = [c for c in docs.columns if c not in ("n_words", "hits", "hit_items", "cut")]
     base = docs.select(*names).schema
     schema = docs.sparkSession.createDataFrame([], FOUND_TYPE + ", cut array<struct<start:int,end:int>>").schema
     out = type(base)([*base.fields, *schema.fields])
-    known = "hits" in docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,17 +221,17 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", w
     ``hits`` are the merged word spans inside any occurrence of a phrase,
     ``cut`` the same spans in UTF-8 bytes, ``hit_items`` the benchmark items
     found, as strings.  Null texts have no words; null or wordless items find
-    nothing; an empty benchmark leaves every row without hits.  The benchmark
+    nothing; columns of docs with these names are replaced; an empty benchmark leaves every row without hits.  The benchmark
     is read in passes of at most ``PASS_BYTES`` of text, each searched through
     all documents in the same scan.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = 1 + int(size) // PASS_BYTES
-    found = docs
+    found = docs.drop("n_words", "hits", "hit_items", "cut")
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        found = find_phrases(found, Phrases.of([tuple(r) for r in part.collect()], window), text)
+        found = find_phrases(found, Phrases.of([tuple(r) for r in part.collect()], window), text, i > 0)
     return found
 
 
@@ -240,29 +240,10 @@ def sha256_of_items(items: str = "hit_items"):
     return F.sha2(F.concat_ws(",", F.col(items)), 256)
 
 
+@carrying_other_columns
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with every benchmark passage cut from its text and ``n_chars`` brought up to date.
 
     Documents without benchmark text are unchanged; one with nothing left is dropped.
     """
     return cut_spans(match_benchmark(docs, benchmark, window=window), docs.columns)
-
-
-def cut_spans(found: DataFrame, columns: list[str]) -> DataFrame:
-    """``found`` without the byte spans in ``cut``, with only ``columns``."""
-    # Stepping through the spans with string functions on bytes keeps the texts in the JVM.
-    data = F.encode("text", "UTF-8")
-    pieces = F.expr(
-        "transform(sequence(0, size(cut)), i -> decode(substring(_data, "
-        "if(i = 0, 0, cut[i - 1].end) + 1, "
-        "if(i = size(cut), length(_data), cut[i].start) - if(i = 0, 0, cut[i - 1].end)), 'UTF-8'))"
-    )
-    hit = F.size("cut") > 0
-    rest = found.withColumn("_data", F.when(hit, data)).withColumn(
-        "_rest", F.when(hit, F.array_join(pieces, "")).otherwise(F.col("text"))
-    )
-    rest = rest.where(~hit | (F.trim(F.regexp_replace("_rest", r"\s+", " ")) != ""))
-    changed = {"text": F.col("_rest")}
-    if "n_chars" in columns:
-        changed["n_chars"] = F.when(hit, F.length("_rest").cast("long")).otherwise(F.col("n_chars"))
-    return rest.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in columns])

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import carrying_other_columns
 from tillroll.llm.words import NOT_ALPHANUMERIC
 
 #: Bytes per sequence.
@@ -145,3 +146,9 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters, text: str = "te
             yield pa.RecordBatch.from_arrays([*batch.columns, names, scores], schema.names)
 
     return base.mapInArrow(run, schema)
+
+
+@carrying_other_columns
+def drop_undetermined(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose language is undetermined: those with no letter in their text."""
+    return predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != "und").select(*docs.columns)

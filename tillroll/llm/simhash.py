@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import carrying_other_columns
 from tillroll.llm.graph import components, stored
 from tillroll.llm.words import BLANKS, LOWER, pieces
 
@@ -128,6 +129,7 @@ def simhash_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     return rows.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
+@carrying_other_columns
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
