@@ -111,13 +111,14 @@ def close_pairs(prints: DataFrame) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3) -> DataFrame:
-    """Every row's doc_id, text_hash, fingerprint and component_id.
+    """Every row's doc_id, text_hash, fingerprint, component and component_id.
 
     ``component_id`` is the smallest doc_id in the row's group.  Null and empty
     texts have fingerprint zero and are linked like any other; repeated rows
     are returned as often as they come; an empty table gives an empty result.
     A null doc_id never names a group unless the group has no other.
-    ``text_hash`` tells rows that share a doc_id apart.
+    ``text_hash`` tells rows that share a doc_id apart, and ``component``, the
+    smallest fingerprint of the group, groups that no doc_id names.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     rows = stored(fingerprints(named, keep=("doc_id", "text_hash"), shingle_words=shingle_words), "fingerprints")
@@ -125,8 +126,8 @@ def simhash_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     linked = prints.join(components(close_pairs(prints)).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     groups = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = linked.select("fingerprint", "component").join(groups, "component").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    labels = linked.select("fingerprint", "component").join(groups, "component")
+    return rows.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 @carrying_other_columns
@@ -137,7 +138,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     fully repeated rows one stays.  Columns are those of ``docs``.
     """
     groups = simhash_groups(docs, shingle_words=shingle_words)
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
     )
     copies = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"))

@@ -48,7 +48,8 @@ class WordCounts(dict):
             if part in self.whole:
                 n += 1
             else:
-                n += len(self.merge(part if part.isascii() else self.as_bytes(part)[0][0]))
+                plain = part.isascii() and part.isprintable()
+                n += len(self.merge(part if plain else self.as_bytes(part)[0][0]))
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = n
