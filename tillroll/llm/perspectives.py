@@ -28,8 +28,8 @@ def perspectives(turns: DataFrame, speaker: str = "role", turns_per_example: int
     System turns stay system messages and are nobody's perspective.  A turn
     without a speaker is a user named ``unknown``.  Null text is an empty
     message; turns without a number come last, in part 0; turns that share a number are
-    ordered by speaker and text; fully repeated turns count once; turns
-    without a conversation id form one conversation.  Angle-bar control
+    ordered by speaker and text; fully repeated turns count once; a turn
+    without a conversation id is a conversation by itself.  Angle-bar control
     strings inside a message are spaced out, so a message cannot pose as
     another speaker's.
     """
@@ -43,7 +43,8 @@ def perspectives(turns: DataFrame, speaker: str = "role", turns_per_example: int
             F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("content"),
         ).alias("message"),
     )
-    parts = cleaned.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("message")).alias("said"))
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("message")).alias("alone")
+    parts = cleaned.groupBy("conv_id", "part", alone).agg(F.array_sort(F.collect_set("message")).alias("said"))
     speakers = F.array_sort(F.array_distinct(F.transform("said", lambda m: m["speaker"])))
     views = parts.select(
         "conv_id", "part", "said", F.explode(F.filter(speakers, lambda s: s.isNotNull() & (s != SYSTEM))).alias("assistant")
