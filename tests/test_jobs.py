@@ -180,17 +180,3 @@ def test_quality_gate_stops_before_writing(spark, small_dir):
     except batch.QualityGateError as e:
         assert "fewer than" in str(e)
     assert os.listdir(out) == []
-
-
-def test_batch_without_cache_publishes_same_rows(spark, small_dir):
-    from tillroll.sources.sinks import folder_bytes
-
-    raw = read_txn_feed(spark, small_dir)
-    cached, scanned = tempfile.mkdtemp(prefix="cached-"), tempfile.mkdtemp(prefix="scanned-")
-    batch.run_batch(spark, raw, cached)
-    batch.run_batch(spark, raw, scanned, cache_limit_bytes=0)
-    assert folder_bytes(spark, os.path.join(cached, "transformed_sales")) > 0
-    for name in ("sales_by_category", "customer_summary"):
-        a = spark.read.parquet(os.path.join(cached, "aggregations", name)).collect()
-        b = spark.read.parquet(os.path.join(scanned, "aggregations", name)).collect()
-        assert_same_rows(a, b, name)

@@ -55,7 +55,7 @@ def test_hot_customer_summary_matches_brute_force(spark):
         assert round(got[customer]["total_spent"] * 100) == total
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(
     st.lists(
         st.tuples(

@@ -2,9 +2,9 @@
 
 Prices arrive as doubles.  A price is taken at its shortest decimal form
 (Spark's double-to-decimal cast goes through that form), multiplied exactly
-as a decimal and rounded half up to cents.  Sums are carried as integer
-cents and means are rounded half up with integer division, so results do not
-depend on summation order, partitioning or engine.
+as a decimal and rounded half up to cents.  Sums are carried as whole cents
+in wide decimals and means are rounded half up with integer division, so
+results do not depend on summation order, partitioning or engine.
 """
 
 from __future__ import annotations
@@ -13,32 +13,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Exact decimal form of a delivered price: up to 12 integer digits, 8 decimals.
-PRICE_DECIMAL = T.DecimalType(20, 8)
+# Amounts and prices that are summed: sums have ten digits more.
+SUMMED_AMOUNT = T.DecimalType(28, 2)
+SUMMED_PRICE = T.DecimalType(28, 10)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(c: Column | str, precision: int = 20, scale: int = 8) -> Column:
-    """A double price as an exact decimal; null when it does not fit."""
-    return _col(c).try_cast(T.DecimalType(precision, scale))
+def money(c: Column | str) -> Column:
+    """A double price as a decimal that can be summed."""
+    return _col(c).try_cast(SUMMED_PRICE)
 
 
 def amount(quantity: Column | str, unit_price: Column | str) -> Column:
     """``quantity * unit_price`` computed exactly, rounded half up to cents, as double.
 
     ``3 x 0.335`` gives ``1.01`` and ``1 x 1.005`` gives ``1.01``, where
-    double arithmetic would give ``1.0`` for the second.
+    double arithmetic would give ``1.0`` for the second.  Whole part and
+    fraction of the price are multiplied separately, so each product fits a
+    decimal and only the fraction's is rounded.  A price too large for that
+    has no fraction as a double, and is multiplied as one.
     """
-    exact = _col(quantity).cast(T.DecimalType(10, 0)) * money(unit_price)
-    return F.round(exact, 2).cast(T.DoubleType())
+    price, units = _col(unit_price), _col(quantity).cast(T.DecimalType(10, 0))
+    exact = price.try_cast(T.DecimalType(38, 18))
+    whole = F.when(price >= 0, F.floor(exact)).otherwise(F.ceil(exact)).cast(T.DecimalType(21, 0))
+    fraction = F.when(whole == 0, price.try_cast(T.DecimalType(27, 27))).otherwise((exact - whole).cast(T.DecimalType(27, 27)))
+    total = units * whole + F.round(units * fraction, 2)
+    return F.coalesce(total.cast(T.DoubleType()), _col(quantity) * price)
 
 
 def cents(c: Column | str) -> Column:
-    """A two-decimal money value (double or decimal) as a long count of cents."""
-    return F.round(_col(c).cast(T.DoubleType()) * 100).cast(T.LongType())
+    """A two-decimal money value (double or decimal) as a whole number of cents."""
+    return (_col(c).try_cast(SUMMED_AMOUNT) * 100).cast(T.DecimalType(28, 0))
 
 
 def half_up_mean_of_cents(total_cents: str, count: str) -> Column:
@@ -46,11 +54,13 @@ def half_up_mean_of_cents(total_cents: str, count: str) -> Column:
     (away from zero) to cents, as a double in currency units.
 
     Both arguments name integral or decimal columns of the current plan.
-    Integer division keeps this exact at any size; null when ``count`` is 0.
+    Integer division keeps this exact; a mean beyond 64 bits, which a double
+    holds without cents anyway, is divided as a double.  Null when ``count`` is 0.
     """
     s, n = f"`{total_cents}`", f"`{count}`"
     return F.expr(
         f"CASE WHEN {n} = 0 THEN NULL "
+        f"WHEN abs(CAST({s} AS DOUBLE)) / {n} > 9e18 THEN CAST({s} AS DOUBLE) / {n} / 100 "
         f"WHEN {s} >= 0 THEN CAST(({s} * 2 + {n}) div ({n} * 2) AS DOUBLE) / 100 "
         f"ELSE -CAST((-{s} * 2 + {n}) div ({n} * 2) AS DOUBLE) / 100 END"
     )

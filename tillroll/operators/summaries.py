@@ -2,7 +2,7 @@
 
 Each summary is a spec: group keys, measures and a sort order.  Measures are
 computed in two steps, mirroring Spark's own partial/final aggregation: the
-aggregate keeps exact integer cents, counts and decimal sums, which Spark
+aggregate keeps exact whole cents, counts and decimal sums, which Spark
 combines map-side before the shuffle; the final projection turns them into
 rounded money.  Money is never summed as a double, so every published
 revenue adds up to the fact table's total to the cent.
@@ -66,6 +66,7 @@ def _half_up_decimal_mean(total: str, count: str) -> str:
     s, n = f"`{total}`", f"`{count}`"
     return (
         f"CASE WHEN {n} = 0 THEN NULL "
+        f"WHEN abs(CAST({s} AS DOUBLE)) / {n} > 9e16 THEN CAST({s} AS DOUBLE) / {n} "
         f"WHEN {s} >= 0 THEN CAST(({s} * 200 + {n}) div ({n} * 2) AS DOUBLE) / 100 "
         f"ELSE -CAST((-{s} * 200 + {n}) div ({n} * 2) AS DOUBLE) / 100 END"
     )
@@ -365,7 +366,7 @@ def _signed_values(m: Measure, sign: Column) -> list[Column]:
         return [(sign * F.col("quantity").cast("long")).cast("long").alias(n)]
     if m.kind in ("revenue", "mean_amount"):
         c = m.column or "total_amount"
-        return [(sign * cents(c)).cast("long").alias(f"_{n}_cents"), present(c).alias(f"_{n}_n")]
+        return [(sign * cents(c)).cast("decimal(38,0)").alias(f"_{n}_cents"), present(c).alias(f"_{n}_n")]
     if m.kind == "mean_price":
         c = m.column or "unit_price"
         return [(sign * money(c)).cast(PARTIAL_DECIMAL).alias(f"_{n}_sum"), present(c).alias(f"_{n}_n")]

@@ -24,14 +24,18 @@ WAREHOUSE_COLUMNS = FACT_COLUMNS + ["created_at"]
 REQUIRED_COLUMNS = ["transaction_id", "customer_id", "product_id"]
 
 
-def load_time_literal(load_time: dt.datetime | str = DEFAULT_LOAD_TIME) -> Column:
-    """A load time as a timestamp literal; naive values are taken as UTC."""
+def load_micros(load_time: dt.datetime | str) -> int:
+    """A load time in microseconds since 1970; naive values are taken as UTC."""
     if isinstance(load_time, str):
         load_time = dt.datetime.fromisoformat(load_time)
     if load_time.tzinfo is None:
         load_time = load_time.replace(tzinfo=dt.timezone.utc)
-    micros = int(load_time.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
+    return (load_time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def load_time_literal(load_time: dt.datetime | str = DEFAULT_LOAD_TIME) -> Column:
+    """A load time as a timestamp literal."""
+    return F.timestamp_micros(F.lit(load_micros(load_time)))
 
 
 def to_warehouse_money(df: DataFrame) -> DataFrame:

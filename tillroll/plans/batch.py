@@ -10,7 +10,8 @@ Published layout under one output folder:
 The fact is written first and the summaries are computed from the written
 files, not from a cache: the input is read once, and losing an executor
 never forces a re-read of the input.  Row counts of the stages are taken
-with ``observe`` during the fact write, so counting costs no extra pass.
+with ``observe`` during the fact write, so counting costs no extra pass; the
+number of rows written comes from the published files.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +32,7 @@ from tillroll.operators import quality as Q
 from tillroll.operators import ranking as R
 from tillroll.operators import summaries as S
 from tillroll.runtime import run_dir
-from tillroll.schema import FACT_COLUMNS, FEED_COLUMNS
+from tillroll.schema import FACT_SCHEMA, FEED_COLUMNS
 from tillroll.sources import sinks
 from tillroll.sources.delivery_csv import read_delivery_lines
 from tillroll.sources.jdbc import (
@@ -95,12 +95,16 @@ def write_fact(raw: DataFrame, path: str) -> StageCounts:
     """Clean, enrich and publish the fact partitioned by year and month; return the stage counts."""
     fact, obs = observed_fact(raw)
     sinks.write_partitioned(fact, path, ["year", "month"])
+    written = read_fact(raw.sparkSession, path).count()
+    if not written:
+        # Spark cuts a plan short once it sees that no rows are left, and its counters with it.
+        return StageCounts(raw.count(), C.dedupe_transactions(raw.select(*FEED_COLUMNS)).count(), 0, 0)
     counts = {k: o.get["rows"] for k, o in obs.items()}
-    return StageCounts(counts["extracted"], counts["deduplicated"], counts["cleaned"], counts["cleaned"])
+    return StageCounts(counts["extracted"], counts["deduplicated"], counts["cleaned"], written)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_partitioned(spark, path, FACT_COLUMNS)
+    return sinks.read_partitioned(spark, path, FACT_SCHEMA)
 
 
 def write_summaries(fact: DataFrame, base: str, enabled: Sequence[str] | None = None, parallel: bool = True) -> list[str]:
@@ -169,15 +173,13 @@ def run_batch(
     warehouse: WarehouseConnection | None = None,
     enabled: Sequence[str] | None = None,
     gates: QualityGates | None = None,
-    cache_limit_bytes: int = 2 * 1024**3,
 ) -> DataFrame:
     """Run the whole batch over ``raw`` feed rows and return the one-row run result.
 
     With ``gates`` the input is checked first and a failing input stops the
     run before anything is written (at the cost of one more pass over it).
-    The summaries read the written fact; when it is at most
-    ``cache_limit_bytes`` on disk it is cached once for all of them,
-    otherwise each summary scans only the columns it needs.
+    Each summary reads from the written fact only the columns it needs.  An
+    input without valid rows publishes an empty fact and empty summaries.
     Any failure raises; no result row is produced for a failed run.
     """
     start = time.monotonic()
@@ -186,18 +188,11 @@ def run_batch(
     fact_path = os.path.join(output_base, FACT_FOLDER)
     counts = write_fact(raw, fact_path)
     fact = read_fact(spark, fact_path)
-    if sinks.folder_bytes(spark, fact_path) <= cache_limit_bytes:
-        # A small fact is cached once for all summaries; its lineage is the
-        # written files, so a lost executor recomputes from them, not the input.
-        fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = write_summaries(fact, os.path.join(output_base, SUMMARY_FOLDER), enabled)
-        sinks.write_parquet(R.summary_report(fact), os.path.join(output_base, REPORT_FOLDER))
-        if warehouse is not None:
-            summaries = {n: spark.read.parquet(os.path.join(output_base, SUMMARY_FOLDER, n)) for n in names}
-            write_warehouse_tables(fact, summaries, warehouse)
-    finally:
-        fact.unpersist()
+    names = write_summaries(fact, os.path.join(output_base, SUMMARY_FOLDER), enabled)
+    sinks.write_parquet(R.summary_report(fact), os.path.join(output_base, REPORT_FOLDER))
+    if warehouse is not None:
+        summaries = {n: spark.read.parquet(os.path.join(output_base, SUMMARY_FOLDER, n)) for n in names}
+        write_warehouse_tables(fact, summaries, warehouse)
     duration = time.monotonic() - start
     return spark.createDataFrame(
         [("success", counts.rows_written, float(duration), names)], RUN_RESULT_SCHEMA
@@ -234,9 +229,11 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_summary_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = os.path.join(run_dir(spark, "summaries"), SUMMARY_FOLDER)
-    fact = E.enrich_sales(C.clean_sales(read_txn_feed(spark, tables_dir)))
-    names = write_summaries(fact, base)
+    """Publish the fact once, summarise it into a folder per summary, and report each folder's totals."""
+    run = run_dir(spark, "summaries")
+    write_fact(read_txn_feed(spark, tables_dir), os.path.join(run, FACT_FOLDER))
+    base = os.path.join(run, SUMMARY_FOLDER)
+    names = write_summaries(read_fact(spark, os.path.join(run, FACT_FOLDER)), base)
     return summary_folder_totals(spark, base, names)
 
 

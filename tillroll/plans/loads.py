@@ -7,13 +7,16 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import clean as C
 from tillroll.operators import enrich as E
 from tillroll.operators import loads as L
 from tillroll.operators import quality as Q
+from tillroll.operators.warehouse import load_micros
 from tillroll.runtime import run_dir
-from tillroll.schema import FEED_COLUMNS
+from tillroll.schema import FACT_SCHEMA, FEED_COLUMNS
 from tillroll.sources.tables import read_load_log, read_txn_feed
 
 LOG_FOLDER = "load_log"
@@ -24,9 +27,24 @@ QUARANTINE_FOLDER = "quarantine"
 def _read_appended(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Rows appended to ``path`` so far; none when nothing was appended yet."""
     try:
-        return spark.read.parquet(path).select(*like.columns)
-    except AnalysisException:
+        kept = spark.read.schema(like.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], like.schema)
+    return kept.select(*like.columns)
+
+
+def published_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The fact rows of all completed loads.
+
+    A load counts once the kept log has its entries, which are written last.
+    Rows of a load that stopped before that are passed over; its files are
+    still pending and the next load brings their rows.
+    """
+    done = spark.read.parquet(os.path.join(state_dir, LOG_FOLDER)).select(F.unix_micros("started_at").alias("load")).distinct()
+    rows = spark.read.schema(T.StructType([*FACT_SCHEMA, T.StructField("load", T.LongType())])).parquet(os.path.join(state_dir, FACT_FOLDER))
+    return rows.join(done, "load", "left_semi").select(*FACT_SCHEMA.names)
 
 
 def load_pending_files(
@@ -48,7 +66,8 @@ def load_pending_files(
     ``state_dir/load_log`` and count as part of it, so a rerun after success
     finds nothing pending.  The loaded rows are appended to
     ``state_dir/fact`` under a folder of their own, and that folder's rows
-    are returned.
+    are returned.  A load that stops at any point can be started again:
+    :func:`published_rows` has each transaction of a file once.
     """
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     log_path = os.path.join(state_dir, LOG_FOLDER)
@@ -59,14 +78,14 @@ def load_pending_files(
     pending = pending.persist()
     try:
         files = pending.select("source_file").distinct()
-        out_path = os.path.join(state_dir, FACT_FOLDER, f"load={load_time.strftime('%Y%m%dT%H%M%S%f')}")
+        out_path = os.path.join(state_dir, FACT_FOLDER, f"load={load_micros(load_time)}")
         loaded = E.enrich_sales(C.clean_sales(pending.select(*FEED_COLUMNS)))
         loaded.write.mode("overwrite").parquet(out_path)
         entries = L.success_entries(files, full_log, load_time)
         entries.write.mode("append").parquet(log_path)
     finally:
         pending.unpersist()
-    return spark.read.parquet(out_path)
+    return spark.read.schema(FACT_SCHEMA).parquet(out_path)
 
 
 def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ MERGE_CHANGE_SUMMARY = _with(
 )
 
 _LIMITS = {
-    "transaction_id": 50, "customer_id": 50, "product_id": 50, "product_name": 255, "category": 100,
+    "product_name": 255, "category": 100, "transaction_id": 50, "customer_id": 50, "product_id": 50,
     "store_id": 50, "region": 50, "payment_method": 50, "day_name": 20, "price_tier": 20, "transaction_size": 20,
 }
 _VIOLATIONS = (

@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     configured = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     sc.setCheckpointDir(configured)
     try:
@@ -39,12 +41,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
-    shared_dir(spark)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     path = os.path.join(shared_dir(spark), "tillroll-runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -61,17 +61,31 @@ DERIVED_COLUMNS = [
 
 FACT_COLUMNS = FEED_COLUMNS + DERIVED_COLUMNS
 
+# Types of the published fact, which hold even when it has no rows.
+FACT_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DateType()) if f.name == "transaction_date" else f for f in FEED_SCHEMA.fields]
+    + [
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day_of_week", T.IntegerType()),
+        T.StructField("day_name", T.StringType()),
+        T.StructField("price_tier", T.StringType()),
+        T.StructField("transaction_size", T.StringType()),
+    ]
+)
+
 # Warehouse contract of the fact table: money as decimals, bounded text.
 WAREHOUSE_UNIT_PRICE = T.DecimalType(10, 2)
 WAREHOUSE_TOTAL_AMOUNT = T.DecimalType(12, 2)
 
-# Longest text, in characters, that each warehouse column accepts.
+# Longest text, in characters, that each warehouse column accepts, in the order breaches are listed.
 WAREHOUSE_TEXT_LIMITS = {
+    "product_name": 255,
+    "category": 100,
     "transaction_id": 50,
     "customer_id": 50,
     "product_id": 50,
-    "product_name": 255,
-    "category": 100,
     "store_id": 50,
     "region": 50,
     "payment_method": 50,

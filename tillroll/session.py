@@ -22,7 +22,6 @@ def scale_settings(
     target_partition_bytes: int = 256 * MB,
     shuffle_expansion: float = 2.5,
     min_partitions: int = 200,
-    max_partitions: int = 100_000,
     broadcast_bytes: int = 64 * MB,
 ) -> dict[str, str]:
     """Settings for a run over ``input_bytes`` of compressed Parquet input.
@@ -32,7 +31,7 @@ def scale_settings(
     execution may broadcast, so no broadcast grows with the data.
     """
     shuffle_bytes = input_bytes * shuffle_expansion
-    partitions = min(max_partitions, max(min_partitions, math.ceil(shuffle_bytes / target_partition_bytes)))
+    partitions = max(min_partitions, math.ceil(shuffle_bytes / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

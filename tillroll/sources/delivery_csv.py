@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import FEED_COLUMNS
 
-# Commas that lie outside double-quoted fields.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside double quotes while a line is split; text files do not hold it.
+FIELD_MARK = "\x00"
 QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
 PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PRICE_WORDS = ["NaN", "Infinity", "-Infinity"]
@@ -80,7 +80,12 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(line: Column) -> Column:
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """Fields between the commas that an even number of quotes precedes, in one pass over the line."""
+    pieces = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_MARK))).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, '"'), FIELD_MARK, -1)
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -33,17 +34,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a partitioned folder back with its columns in their original order.
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a partitioned folder back with the columns and types of ``schema``.
 
-    Partition columns come back at the end; selecting restores the order.
+    Partition columns come back at the end; selecting restores the order.  The
+    given types hold for a folder without files or without a partition value too.
     """
-    return spark.read.parquet(path).select(*columns)
-
-
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``, from the file system's metadata (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
