@@ -9,7 +9,9 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll.operators import clean
 from tillroll.operators import enrich as E
 from tillroll.operators import loads as L
 from tillroll.operators import quality as Q
@@ -122,3 +124,13 @@ def test_breaches_are_listed_in_order(spark):
         ["product_name too long", "category too long", "transaction_id too long", "unit_price overflow", "total_amount overflow"],
         ["customer_id null"],
     ]
+
+
+def test_quarantine_of_a_hot_id(spark):
+    rows = [(*sale(1, quantity=i % 50 - 5), f"f{i % 7}", dt.datetime(2024, 3, 1)) for i in range(3000)]
+    rows += [(*sale(2), "f1", dt.datetime(2024, 3, 1))] * 3 + [(*sale(3, price=-1.0), "f1", dt.datetime(2024, 3, 1)), (*sale(4), "f1", dt.datetime(2024, 3, 1))]
+    feed = spark.createDataFrame(rows, T.StructType([*FEED_SCHEMA, T.StructField("source_file", T.StringType()), T.StructField("received_at", T.TimestampType())]))
+    found = clean.quarantine(feed.repartition(4))
+    reasons = {(r.transaction_id, r.reason): r.n for r in found.groupBy("transaction_id", "reason").agg(F.count("*").alias("n")).collect()}
+    assert reasons == {("T1", "duplicate"): 2999, ("T1", "bad_quantity"): 1, ("T2", "duplicate"): 2, ("T3", "bad_price"): 1}
+    assert found.where("reason = 'bad_quantity'").first().quantity == -5

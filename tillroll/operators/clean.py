@@ -21,6 +21,8 @@ from tillroll.functions.text import capitalize_first, legacy_label, trim_spaces
 from tillroll.schema import FEED_COLUMNS, TRIMMED_COLUMNS
 
 UNKNOWN_CATEGORY = "Unknown"
+#: Parts in which the copies of one id are ranked side by side.
+COPY_PARTS = 256
 
 
 def dedupe_transactions(
@@ -123,17 +125,26 @@ def quarantine(feed: DataFrame) -> DataFrame:
     validation are ``bad_quantity`` or ``bad_price``.  Rows keep all their
     delivered values.  Quarantined rows plus clean rows equal delivered rows.
 
-    Non-survivors are found with ``EXCEPT ALL`` on whole rows, a shuffle on
-    all columns, so no id's copies are gathered into one task.
+    An id's copies are ranked in up to ``COPY_PARTS`` parts first, and only the
+    first of each part against the others, so the copies of a hot id are spread
+    over tasks and the feed is read once.
     """
     order = [c for c in FEED_COLUMNS if c != "transaction_id"] + ["received_at", "source_file"]
     columns = FEED_COLUMNS + ["source_file", "received_at"]
-    delivered = feed.select(*columns)
-    survivors = dedupe_transactions(delivered, order=order)
-    duplicates = delivered.exceptAll(survivors).withColumn("reason", F.lit("duplicate"))
-    after_defaults = apply_defaults(survivors.select(F.struct(*columns).alias("_row"), *columns))
-    quantity_ok = F.col("quantity") > 0
-    rejected = after_defaults.where(~is_valid_sale()).select(
-        "_row.*", F.when(~quantity_ok, "bad_quantity").otherwise("bad_price").alias("reason")
+    in_order = [F.col(c).asc_nulls_last() for c in order]
+    part = F.pmod(F.xxhash64(*order), F.lit(COPY_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("transaction_id", "_part").orderBy(*in_order))
+    # Later copies of a part are settled; each is a group of its own in the second ranking.
+    settled = F.when(F.col("_in_part") > 1, F.struct("_part", "_in_part"))
+    of_all = F.row_number().over(Window.partitionBy("transaction_id", "_settled").orderBy(*in_order))
+    ranked = (
+        feed.select(*columns).withColumn("_part", part).withColumn("_in_part", in_part)
+        .withColumn("_settled", settled).withColumn("_of_all", of_all)
     )
-    return duplicates.unionByName(rejected)
+    delivered = ranked.select(
+        F.struct(*columns).alias("_row"), *columns, ((F.col("_in_part") > 1) | (F.col("_of_all") > 1)).alias("_duplicate")
+    )
+    reason = (
+        F.when(F.col("_duplicate"), "duplicate").when(~(F.col("quantity") > 0), "bad_quantity").when(~is_valid_sale(), "bad_price")
+    )
+    return apply_defaults(delivered).select("_row.*", reason.alias("reason")).where(F.col("reason").isNotNull())
