@@ -1,22 +1 @@
 """Column expressions built from Spark's own functions (no Python UDFs)."""
-
-from tillroll.functions.bands import band, price_tier, transaction_size
-from tillroll.functions.dates import strict_date, utc_date
-from tillroll.functions.money import amount, cents, half_up_mean_of_cents, money
-from tillroll.functions.text import capitalize_first, legacy_label, repair_legacy_label, trim_spaces
-
-__all__ = [
-    "amount",
-    "band",
-    "capitalize_first",
-    "cents",
-    "half_up_mean_of_cents",
-    "legacy_label",
-    "money",
-    "price_tier",
-    "repair_legacy_label",
-    "strict_date",
-    "transaction_size",
-    "trim_spaces",
-    "utc_date",
-]

@@ -149,18 +149,15 @@ def duplicate_id_conflicts(df: DataFrame, key: str = "transaction_id", file_colu
     """Ids delivered more than once: copies, distinct versions of the other columns, files.
 
     Versions compare the ten other feed columns with null equal to null and
-    NaN equal to NaN (Spark's grouping semantics).
+    NaN equal to NaN (Spark's grouping semantics).  Repeated ids are found by
+    a count of ids alone; only their rows are compared.
     """
     others = [c for c in FEED_COLUMNS if c != key]
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
     out = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*others)).alias("versions"),
-            F.count_distinct(file_column).alias("files"),
-        )
-        .where(F.col("copies") >= 2)
+        df.join(repeated, key)
+        .groupBy(key, "copies")
+        .agg(F.count_distinct(F.struct(*others)).alias("versions"), F.count_distinct(file_column).alias("files"))
     )
     return out.withColumn("conflicting", F.col("versions") > 1)
 

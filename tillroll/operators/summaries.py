@@ -398,6 +398,7 @@ def finish_partials(summary: Summary, partials: DataFrame) -> DataFrame:
 def customer_repeat_rate(fact: DataFrame, window_days: int = 30) -> DataFrame:
     """Per month of first purchase: customers, those who bought again within ``window_days``, and the rate.
 
+    Buying again means on a later day; several purchases on the first day are one visit.
     A customer's purchase days are collected as a set: it holds at most one
     entry per calendar day in the data, whatever the customer's row count,
     so the shared walk-in account costs no more than any other customer.

@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
-
 MB = 1024 * 1024
 
 
@@ -43,8 +41,3 @@ def scale_settings(
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
-
-
-def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
-    for key, value in settings.items():
-        spark.conf.set(key, value)

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 FACT_TABLE = "sales_transactions"
 SUMMARY_TABLE_PREFIX = "agg_"
@@ -91,8 +90,3 @@ def table_row_counts(spark: SparkSession, tables: list[str], conn: WarehouseConn
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-TABLE_COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
-)
