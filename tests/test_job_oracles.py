@@ -6,9 +6,30 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck
-from tillroll.plans import batch, batch_sql, loads, quality, quality_sql, uploads, uploads_sql, warehouse, warehouse_sql
+from tillroll.plans import (
+    analysis,
+    analysis_sql,
+    batch,
+    batch_sql,
+    loads,
+    nightly,
+    quality,
+    quality_sql,
+    uploads,
+    uploads_sql,
+    warehouse,
+    warehouse_sql,
+)
 
 CASES = {
+    "nightly_warehouse_load": (nightly.nightly_warehouse_load, warehouse_sql.NIGHTLY_WAREHOUSE_LOAD),
+    "republish_changed_months": (nightly.republish_changed_months, warehouse_sql.REPUBLISH_CHANGED_MONTHS),
+    "basket_value_bands": (analysis.basket_value_bands, analysis_sql.BASKET_VALUE_BANDS),
+    "customer_rfm_scores": (analysis.customer_rfm_scores, analysis_sql.CUSTOMER_RFM_SCORES),
+    "product_store_master": (analysis.product_store_master, analysis_sql.PRODUCT_STORE_MASTER),
+    "products_bought_together": (analysis.products_bought_together, analysis_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "store_delivery_gaps": (analysis.store_delivery_gaps, analysis_sql.STORE_DELIVERY_GAPS),
+    "voids_and_returns_by_store": (analysis.voids_and_returns_by_store, analysis_sql.VOIDS_AND_RETURNS_BY_STORE),
     "check_min_records": (quality.check_min_records, quality_sql.CHECK_MIN_RECORDS),
     "check_null_rate": (quality.check_null_rate, quality_sql.CHECK_NULL_RATE),
     "check_non_negative": (quality.check_non_negative, quality_sql.CHECK_NON_NEGATIVE),

@@ -48,13 +48,8 @@ def stalled_loads(log: DataFrame) -> DataFrame:
     )
 
 
-def success_entries(
-    files: DataFrame,
-    log: DataFrame,
-    started_at: dt.datetime,
-    finished_at: dt.datetime | None = None,
-) -> DataFrame:
-    """New log rows marking ``files`` (one column ``source_file``) as loaded.
+def attempt_entries(files: DataFrame, log: DataFrame, at: dt.datetime) -> DataFrame:
+    """New log rows for ``files`` (source_file, status, message), all attempted ``at`` one time.
 
     Each file gets the attempt after its last logged one.  Run ids are
     unique and above every id in the log; they come from
@@ -67,8 +62,14 @@ def success_entries(
         (top_run + 1 + F.monotonically_increasing_id()).cast("long").alias("run_id"),
         "source_file",
         (F.coalesce(F.col("_last_attempt"), F.lit(0)) + 1).cast("int").alias("attempt"),
-        load_time_literal(started_at).alias("started_at"),
-        load_time_literal(finished_at or started_at).alias("finished_at"),
-        F.lit(SUCCESS).alias("status"),
-        F.lit(None).cast("string").alias("message"),
+        load_time_literal(at).alias("started_at"),
+        load_time_literal(at).alias("finished_at"),
+        "status",
+        F.col("message").cast("string").alias("message"),
     )
+
+
+def success_entries(files: DataFrame, log: DataFrame, at: dt.datetime) -> DataFrame:
+    """New log rows marking ``files`` (one column ``source_file``) as loaded."""
+    loaded = files.select("source_file", F.lit(SUCCESS).alias("status"), F.lit(None).alias("message"))
+    return attempt_entries(loaded, log, at)

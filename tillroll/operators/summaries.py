@@ -242,6 +242,13 @@ STORE_DAILY_SALES = Summary(
     [asc("store_id"), asc("transaction_date", nulls_first=True)],
     "total_revenue",
 )
+BASKET_VALUE_BANDS = Summary(
+    "basket_value_bands",
+    ["region", "value_band"],
+    [Measure("rows", "rows"), revenue()],
+    [asc("region"), asc("value_band")],
+    "total_revenue",
+)
 PRICE_TIER_BANDS = Summary(
     "price_tier",
     ["price_tier"],
@@ -256,20 +263,11 @@ TRANSACTION_SIZE_BANDS = Summary(
 )
 
 
-def summary_set(fact: DataFrame, enabled: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    """The enabled published summaries over one fact table, by name, in publication order."""
-    names = list(PUBLISHED_SUMMARIES) if enabled is None else list(enabled)
-    unknown = [n for n in names if n not in PUBLISHED_SUMMARIES]
-    if unknown:
-        raise ValueError(f"unknown summaries: {unknown}")
-    return {n: PUBLISHED_SUMMARIES[n].compute(fact) for n in names}
-
-
 def summary_row_counts(fact: DataFrame, enabled: Sequence[str] | None = None) -> DataFrame:
     """(summary_name, row_count) per enabled summary, as one plan.
 
     Only the group keys are needed to count groups, so Catalyst prunes every
-    measure; the shared fact subtree's shuffle is reused across branches.
+    measure; each branch reads only its keys from a written fact.
     """
     names = list(PUBLISHED_SUMMARIES) if enabled is None else list(enabled)
     parts = [

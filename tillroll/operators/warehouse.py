@@ -118,6 +118,42 @@ def merge_changes(history: DataFrame, batch: DataFrame, key: str = "transaction_
     return kinds.join(counts, "change", "left").select("change", F.coalesce("ids", F.lit(0)).cast("long").alias("ids"))
 
 
+def restated_months(before: DataFrame, after: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Months whose rows differ between two states of the stored fact, with rows and revenue of each.
+
+    A row differs when any column but its load time does.  It restates the
+    month it was in and the month it is in now; rows without a date form a
+    month of their own.
+    """
+    compared = F.struct(*[c for c in FACT_COLUMNS if c != key])
+    joined = before.select(key, compared.alias("_old")).join(after.select(key, compared.alias("_new")), key, "full_outer")
+    changed = ~F.col("_old").eqNullSafe(F.col("_new"))
+
+    def side(row: str, is_after: bool) -> Column:
+        return F.when(
+            F.col(row).isNotNull(),
+            F.struct(
+                F.col(row)["year"].alias("year"), F.col(row)["month"].alias("month"),
+                F.col(row)["total_amount"].alias("amount"), F.lit(is_after).alias("is_after"), changed.alias("changed"),
+            ),
+        )
+
+    sides = joined.select(F.explode(F.array_compact(F.array(side("_old", False), side("_new", True)))).alias("_s")).select("_s.*")
+
+    def revenue(is_after: Column) -> Column:
+        return F.coalesce(F.sum(F.when(is_after, F.col("amount"))), F.lit(0)).cast("decimal(22,2)")
+
+    is_after = F.col("is_after")
+    months = sides.groupBy("year", "month").agg(
+        F.count_if(~is_after).alias("rows_before"),
+        F.count_if(is_after).alias("rows_after"),
+        revenue(~is_after).alias("revenue_before"),
+        revenue(is_after).alias("revenue_after"),
+        F.max("changed").alias("_changed"),
+    )
+    return months.where("_changed").drop("_changed")
+
+
 def repair_legacy_categories(history: DataFrame, column: str = "category") -> DataFrame:
     """Stored rows with legacy category labels restored to the intended label."""
     return history.withColumn(column, repair_legacy_label(column))

@@ -107,6 +107,17 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_partitioned(spark, path, FACT_SCHEMA)
 
 
+def published_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact of the whole feed, written once to a new run folder.
+
+    Jobs that use the fact several times start from here, so that the feed is
+    read and deduplicated once.
+    """
+    path = os.path.join(run_dir(spark, "fact"), FACT_FOLDER)
+    sinks.write_partitioned(E.enrich_sales(C.clean_sales(read_txn_feed(spark, tables_dir))), path, ["year", "month"])
+    return read_fact(spark, path)
+
+
 def write_summaries(fact: DataFrame, base: str, enabled: Sequence[str] | None = None, parallel: bool = True) -> list[str]:
     """Write each enabled summary to ``base/<name>``, replacing earlier content.
 
@@ -214,9 +225,8 @@ def csv_batch_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_partitioned_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = os.path.join(run_dir(spark, "fact"), FACT_FOLDER)
-    write_fact(read_txn_feed(spark, tables_dir), path)
-    return read_fact(spark, path)
+    """The fact of the whole feed, published by year and month."""
+    return published_fact(spark, tables_dir)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,10 +240,8 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_summary_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the fact once, summarise it into a folder per summary, and report each folder's totals."""
-    run = run_dir(spark, "summaries")
-    write_fact(read_txn_feed(spark, tables_dir), os.path.join(run, FACT_FOLDER))
-    base = os.path.join(run, SUMMARY_FOLDER)
-    names = write_summaries(read_fact(spark, os.path.join(run, FACT_FOLDER)), base)
+    base = os.path.join(run_dir(spark, "summaries"), SUMMARY_FOLDER)
+    names = write_summaries(published_fact(spark, tables_dir), base)
     return summary_folder_totals(spark, base, names)
 
 
@@ -250,9 +258,7 @@ def fact_month_slice(
     spark: SparkSession, tables_dir: str, first: tuple[int, int] = (2024, 3), last: tuple[int, int] = (2024, 5)
 ) -> DataFrame:
     """Publish the fact, then read back only the partitions of the month range."""
-    path = os.path.join(run_dir(spark, "fact"), FACT_FOLDER)
-    write_fact(read_txn_feed(spark, tables_dir), path)
-    return month_slice(read_fact(spark, path), first, last)
+    return month_slice(published_fact(spark, tables_dir), first, last)
 
 
 # Ad hoc SQL over the published outputs, by default monthly revenue from the fact.

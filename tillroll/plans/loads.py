@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,23 +17,13 @@ from tillroll.operators.warehouse import load_micros
 from tillroll.runtime import run_dir
 from tillroll.schema import FACT_SCHEMA, FEED_COLUMNS
 from tillroll.sources.tables import read_load_log, read_txn_feed
+from tillroll.sources.versions import read_appended
 
 LOG_FOLDER = "load_log"
 FACT_FOLDER = "fact"
 QUARANTINE_FOLDER = "quarantine"
 
 
-def _read_appended(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Rows appended to ``path`` so far; none when nothing was appended yet."""
-    try:
-        kept = spark.read.schema(like.schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], like.schema)
-    return kept.select(*like.columns)
-
-
 def published_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """The fact rows of all completed loads.
 
@@ -71,7 +60,7 @@ def load_pending_files(
     """
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     log_path = os.path.join(state_dir, LOG_FOLDER)
-    full_log = log.select(*L.LOG_COLUMNS).unionByName(_read_appended(spark, log_path, log.select(*L.LOG_COLUMNS)))
+    full_log = log.select(*L.LOG_COLUMNS).unionByName(read_appended(spark, log_path, log.select(*L.LOG_COLUMNS).schema))
     pending = L.pending_rows(feed, full_log)
     if gate:
         pending = Q.gate_files(pending, Q.file_quality(pending, min_records, max_null_percentage))

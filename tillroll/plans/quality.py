@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import cents
 from tillroll.operators import quality as Q
 from tillroll.operators import summaries as S
-from tillroll.plans.sales import clean_feed, fact
+from tillroll.plans.batch import published_fact
+from tillroll.plans.sales import clean_feed
 from tillroll.sources.tables import read_fact_history, read_txn_feed
 
 
@@ -34,7 +35,7 @@ def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared keys of the fact, the stored fact and two summaries."""
-    f = fact(spark, tables_dir)
+    f = published_fact(spark, tables_dir)
     history = read_fact_history(spark, tables_dir)
     required = ["customer_id", "product_id"]
     parts = [
@@ -71,7 +72,7 @@ def file_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each published summary's revenue total against the fact's, in exact cents."""
-    f = fact(spark, tables_dir)
+    f = published_fact(spark, tables_dir)
     overall = S.overall_stats(f).select(cents("total_revenue").alias("_overall")).scalar()
     parts = []
     for name, summary in S.PUBLISHED_SUMMARIES.items():

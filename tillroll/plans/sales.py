@@ -1,7 +1,8 @@
 """Jobs over the store feed: cleaning views, the fact table and its summaries.
 
-Each function reads ``txn_feed`` from the table folder and returns a lazy
-DataFrame; nothing runs until the caller acts on it.
+Each function reads ``txn_feed`` from the table folder and returns a
+DataFrame.  Jobs that use the fact several times write it once first; for all
+others nothing runs until the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tillroll.operators import clean as C
 from tillroll.operators import enrich as E
 from tillroll.operators import ranking as R
 from tillroll.operators import summaries as S
+from tillroll.plans.batch import published_fact
 from tillroll.schema import FEED_COLUMNS
 from tillroll.sources.tables import read_txn_feed
 
@@ -156,7 +158,7 @@ def overall_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.summary_row_counts(fact(spark, tables_dir))
+    return S.summary_row_counts(published_fact(spark, tables_dir))
 
 
 def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +209,7 @@ def daily_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.summary_report(fact(spark, tables_dir))
+    return R.summary_report(published_fact(spark, tables_dir))
 
 
 def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import loads as L
@@ -12,6 +10,7 @@ from tillroll.operators import warehouse as W
 from tillroll.plans.sales import fact
 from tillroll.runtime import run_dir
 from tillroll.sources.tables import read_fact_history, read_load_log
+from tillroll.sources.versions import read_table, replace_table
 
 
 def merged_fact(spark: SparkSession, tables_dir: str, load_time=W.DEFAULT_LOAD_TIME) -> DataFrame:
@@ -20,18 +19,19 @@ def merged_fact(spark: SparkSession, tables_dir: str, load_time=W.DEFAULT_LOAD_T
     return W.upsert(read_fact_history(spark, tables_dir), batch)
 
 
-def write_merged_fact(spark: SparkSession, tables_dir: str, output_path: str, load_time=W.DEFAULT_LOAD_TIME) -> DataFrame:
-    """Write the merged fact as the new stored table at ``output_path`` and read it back.
+def merge_into_stored(spark: SparkSession, batch: DataFrame, history: DataFrame, table_path: str) -> DataFrame:
+    """Merge warehouse rows into the table stored at ``table_path`` and read the new version.
 
-    The stored table is replaced by writing a new version next to the one
-    being read; a table cannot be overwritten while it is the merge's input.
+    ``history`` is the table's content before its first version.
     """
-    merged_fact(spark, tables_dir, load_time).write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    stored = read_table(spark, table_path)
+    return replace_table(W.upsert(history if stored is None else stored, batch), table_path)
 
 
 def upsert_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_merged_fact(spark, tables_dir, os.path.join(run_dir(spark, "fact_history"), "fact_history"))
+    """Replace the stored fact with this batch merged into it."""
+    batch = W.batch_for_merge(fact(spark, tables_dir))
+    return merge_into_stored(spark, batch, read_fact_history(spark, tables_dir), run_dir(spark, "fact_history"))
 
 
 def category_sales_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

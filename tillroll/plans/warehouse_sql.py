@@ -115,3 +115,30 @@ FROM survivors
 WHERE NOT (coalesce(quantity, 1) > 0 AND coalesce(unit_price, 0.0::DOUBLE) >= 0
            AND NOT isnan(coalesce(unit_price, 0.0::DOUBLE)) AND NOT isinf(coalesce(unit_price, 0.0::DOUBLE)))
 """
+
+# Pending files that pass the quality limits: ten rows or more, no column over 5% null.
+_NULL_PCT = ", ".join(f"100.0 * count(*) FILTER ({c} IS NULL) / count(*)" for c in _FEED)
+_FILES_TO_LOAD = f"""(SELECT * FROM txn_feed WHERE source_file IN (
+  SELECT source_file FROM txn_feed
+  WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'SUCCESS')
+  GROUP BY source_file HAVING count(*) >= 10 AND greatest({_NULL_PCT}) <= 5))"""
+NIGHTLY_WAREHOUSE_LOAD = _with(_MERGED_CTE + "SELECT * FROM merged", source=_FILES_TO_LOAD)
+
+REPUBLISH_CHANGED_MONTHS = _with(
+    _MERGED_CTE
+    + """, changed AS (
+  SELECT o.year AS old_year, o.month AS old_month, o.transaction_id IS NOT NULL AS was, n.year, n.month
+  FROM merged n LEFT JOIN fact_history o USING (transaction_id)
+  WHERE o.transaction_id IS NULL OR """
+    + " OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _COMPARED)
+    + """),
+months AS (SELECT year, month FROM changed UNION SELECT old_year, old_month FROM changed WHERE was),
+old_months AS (SELECT year, month, count(*) AS n, sum(total_amount) AS revenue FROM fact_history GROUP BY ALL),
+new_months AS (SELECT year, month, count(*) AS n, sum(total_amount) AS revenue FROM merged GROUP BY ALL)
+SELECT m.year, m.month, coalesce(o.n, 0) AS rows_before, coalesce(n.n, 0) AS rows_after,
+  coalesce(o.revenue, 0)::DECIMAL(22,2) AS revenue_before, coalesce(n.revenue, 0)::DECIMAL(22,2) AS revenue_after
+FROM months m
+LEFT JOIN old_months o ON m.year IS NOT DISTINCT FROM o.year AND m.month IS NOT DISTINCT FROM o.month
+LEFT JOIN new_months n ON m.year IS NOT DISTINCT FROM n.year AND m.month IS NOT DISTINCT FROM n.month""",
+    source=_FILES_TO_LOAD,
+)
