@@ -8,7 +8,7 @@ own top k and only those rows reach the final merge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +24,14 @@ from tillroll.operators.summaries import (
 )
 
 
+def first_rows(summary: Summary, rows: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` of a summary's ``rows`` in its own order."""
+    return rows.orderBy(*[s.to_column() for s in summary.order]).limit(k)
+
+
 def top_k(summary: Summary, fact: DataFrame, k: int, columns: Sequence[str] | None = None) -> DataFrame:
-    """The first ``k`` rows of ``summary`` in its own order."""
-    ranked = summary.aggregate(fact).orderBy(*[s.to_column() for s in summary.order]).limit(k)
+    """The first ``k`` rows of ``summary`` over ``fact``."""
+    ranked = first_rows(summary, summary.aggregate(fact), k)
     return ranked.select(*columns) if columns else ranked
 
 
@@ -56,9 +61,11 @@ def daily_revenue_trend(fact: DataFrame) -> DataFrame:
     return DAILY_SALES.compute(fact).select("transaction_date", "daily_revenue")
 
 
-def summary_report(fact: DataFrame) -> DataFrame:
+def summary_report(fact: DataFrame, published: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The end-of-run report as rows: overall totals, top categories, regions, top products.
 
+    Summaries in ``published``, by name, are taken from there; the others are computed from ``fact``.
+
     Each section is a bounded result (one row, or a top-k), so the union is
     small whatever the fact's size.  ``rank`` counts from 1 within a section.
     """
@@ -73,10 +80,12 @@ def summary_report(fact: DataFrame) -> DataFrame:
         F.col("avg_transaction_value").alias("average"),
     )
 
-    def ranked(df: DataFrame, section: str, order: Sequence, label: str, detail: str | None,
+    def ranked(summary: Summary, k: int, section: str, label: str, detail: str | None,
                transactions: str | None, units: str | None, revenue: str, average: str | None) -> DataFrame:
+        rows = (published or {}).get(summary.name)
+        df = first_rows(summary, summary.aggregate(fact) if rows is None else rows, k)
         # The section holds at most k rows, so ranking them in one window is bounded.
-        w = Window.orderBy(*order)
+        w = Window.orderBy(*[s.to_column() for s in summary.order])
         return df.select(
             F.lit(section).alias("section"),
             F.row_number().over(w).cast("int").alias("rank"),
@@ -89,15 +98,15 @@ def summary_report(fact: DataFrame) -> DataFrame:
         )
 
     cats = ranked(
-        top_categories(fact), "top_categories", [s.to_column() for s in SALES_BY_CATEGORY.order],
+        SALES_BY_CATEGORY, 5, "top_categories",
         "category", None, "total_transactions", "total_units_sold", "total_revenue", "avg_transaction_value",
     )
     regions = ranked(
-        regional_ranking(fact), "regions", [s.to_column() for s in SALES_BY_REGION.order],
+        SALES_BY_REGION, 20, "regions",
         "region", None, "total_transactions", "total_units_sold", "total_revenue", "avg_transaction_value",
     )
     products = ranked(
-        top_k(PRODUCT_PERFORMANCE, fact, 5), "top_products", [s.to_column() for s in PRODUCT_PERFORMANCE.order],
+        PRODUCT_PERFORMANCE, 5, "top_products",
         "product_name", "category", None, "total_units_sold", "total_revenue", None,
     )
     return overall.unionByName(cats).unionByName(regions).unionByName(products)

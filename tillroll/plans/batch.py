@@ -168,11 +168,14 @@ class QualityGates:
 
 
 def enforce_gates(raw: DataFrame, gates: QualityGates) -> None:
-    """Raise :class:`QualityGateError` when the input breaks a gate (one small aggregation)."""
-    count = Q.check_min_records(raw, gates.min_records).collect()[0]
-    failures = [] if count["passed"] else [f"{count['rows']} rows, fewer than {gates.min_records}"]
-    nulls = Q.check_null_rate(raw, gates.max_null_percentage).where(~F.col("passed")).collect()
-    failures += [f"{r['column_name']} is {r['null_pct']:.2f}% null" for r in nulls]
+    """Raise :class:`QualityGateError` when the input breaks a gate (one aggregation into one row)."""
+    counts = Q.null_counts(raw, FEED_COLUMNS).first()
+    rows = counts["rows"]
+    failures = [f"{rows} rows, fewer than {gates.min_records}"] if rows < gates.min_records else []
+    for i, column in enumerate(FEED_COLUMNS):
+        null_pct = 100.0 * counts[f"_null_{i}"] / rows if rows else 0.0
+        if null_pct > gates.max_null_percentage:
+            failures.append(f"{column} is {null_pct:.2f}% null")
     if failures:
         raise QualityGateError("; ".join(failures))
 
@@ -200,9 +203,9 @@ def run_batch(
     counts = write_fact(raw, fact_path)
     fact = read_fact(spark, fact_path)
     names = write_summaries(fact, os.path.join(output_base, SUMMARY_FOLDER), enabled)
-    sinks.write_parquet(R.summary_report(fact), os.path.join(output_base, REPORT_FOLDER))
+    summaries = {n: spark.read.parquet(os.path.join(output_base, SUMMARY_FOLDER, n)) for n in names}
+    sinks.write_parquet(R.summary_report(fact, summaries), os.path.join(output_base, REPORT_FOLDER))
     if warehouse is not None:
-        summaries = {n: spark.read.parquet(os.path.join(output_base, SUMMARY_FOLDER, n)) for n in names}
         write_warehouse_tables(fact, summaries, warehouse)
     duration = time.monotonic() - start
     return spark.createDataFrame(
