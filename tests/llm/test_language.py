@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.llm.rows import ODD_TEXTS, documents
+from tests.llm.rows import DOCS, ODD_TEXTS, documents, words
 from tillroll.llm import language
 
 
@@ -41,3 +41,17 @@ def test_only_texts_without_letters_are_dropped(spark):
     docs = documents(spark, ["Some text.", "123 ...", None, "x"]).withColumn("lang_pred", F.lit("own column"))
     kept = language.drop_undetermined(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
+def test_texts_stay_when_no_document_has_a_label(spark):
+    docs = documents(spark, ["Some text.", "123 ...", None, "Ωμέγα"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in language.drop_undetermined(docs).collect()) == [0, 3]
+
+
+def test_more_languages_than_bits_in_a_word(spark):
+    # Each made-up language has words of its own, three texts of each.
+    rows = [(3 * i + j, words(i, 40), f"l{i:03}", "made-up", 0) for i in range(150) for j in range(3)]
+    docs = spark.createDataFrame(rows, DOCS)
+    filters = language.fit_languages(docs)
+    assert len(filters.languages) == 150
+    assert language.predict_languages(docs, filters).where("lang_pred <> lang").count() == 0

@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of letter sequences.
 
 Every language has a Bloom filter of the byte sequences that are typical of
-it.  The filters are stored side by side: one table holds, per slot, a bit for
-each language, so one look-up with a logical AND over the hash functions gives
+it.  The filters are stored side by side: a table holds, per slot, a bit for
+each of up to 64 languages, so one look-up with a logical AND over the hash functions gives
 all languages that contain a sequence.  A text's languages are scored by how
 many of its sequences each contains, less those expected from the filters'
 false positives.
@@ -29,7 +29,8 @@ TEXTS_PER_LANGUAGE = 3000
 TYPICAL = 0.35
 SLOT_BITS = 20
 HASHES = 2
-MAX_LANGUAGES = 64
+#: Languages per table.
+WORD_BITS = 64
 #: Odd multipliers that pick each hash function's slot: golden ratio and square root of two as 64-bit fractions.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0x6A09E667F3BCC909], np.uint64)
 _CLEAN = bytes(32 if b in NOT_ALPHANUMERIC + b"0123456789" else b for b in range(256))
@@ -51,20 +52,24 @@ def sequences(text: str) -> np.ndarray:
 @dataclass
 class LanguageFilters:
     languages: list[str]
+    #: One row of slots for every ``WORD_BITS`` languages.
     slots: np.ndarray
 
     @classmethod
     def of(cls, languages: list[str], grams: np.ndarray, members: np.ndarray) -> LanguageFilters:
-        """``members`` has the bit mask of the languages that contain each of ``grams``."""
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
-        slots = np.zeros(1 << SLOT_BITS, kind)
+        """``members`` has the bit mask of the languages that contain each of ``grams``, in a row for every ``WORD_BITS`` languages."""
+        members = np.atleast_2d(members)
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= 8 * t().itemsize), np.uint64)
+        slots = np.zeros((len(members), 1 << SLOT_BITS), kind)
         for m in _MULTIPLIERS[:HASHES]:
-            np.bitwise_or.at(slots, (grams * m) >> np.uint64(64 - SLOT_BITS), members.astype(kind))
+            for row, own in zip(slots, members):
+                np.bitwise_or.at(row, (grams * m) >> np.uint64(64 - SLOT_BITS), own.astype(kind))
         return cls(languages, slots)
 
     def false_rates(self) -> np.ndarray:
-        bits = np.arange(len(self.languages)).astype(self.slots.dtype)
-        return np.array([np.mean(self.slots >> b & self.slots.dtype.type(1)) for b in bits]) ** HASHES
+        kind = self.slots.dtype.type
+        places = (divmod(i, WORD_BITS) for i in range(len(self.languages)))
+        return np.array([np.mean(self.slots[row] >> kind(bit) & kind(1)) for row, bit in places]) ** HASHES
 
     def predict(self, text: str | None, false_rates: np.ndarray) -> tuple[str, float]:
         """The best language and its share of all languages' corrected hits; ``und`` without a letter."""
@@ -75,11 +80,11 @@ class LanguageFilters:
         for i in range(0, len(text), 1 << 20):
             grams = sequences(text[i : i + (1 << 20)])
             total += len(grams)
-            found = self.slots[(grams * _MULTIPLIERS[0]) >> np.uint64(64 - SLOT_BITS)]
-            for m in _MULTIPLIERS[1:HASHES]:
-                found = found & self.slots[(grams * m) >> np.uint64(64 - SLOT_BITS)]
-            for b in range(len(hits)):
-                hits[b] += np.count_nonzero(found & found.dtype.type(1 << b))
+            at = [(grams * m) >> np.uint64(64 - SLOT_BITS) for m in _MULTIPLIERS[:HASHES]]
+            for row, slots in enumerate(self.slots):
+                found = np.bitwise_and.reduce([slots[a] for a in at])
+                for b in range(row * WORD_BITS, min(len(hits), (row + 1) * WORD_BITS)):
+                    hits[b] += np.count_nonzero(found & found.dtype.type(1 << b % WORD_BITS))
         corrected = np.maximum(0, (hits - total * false_rates) / (1 - false_rates))
         best = int(np.argmax(corrected))
         return self.languages[best], float(corrected[best] / max(corrected.sum(), 1e-9)) if corrected[best] else 0.0
@@ -96,15 +101,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(doc_id).alias("id")).where(
         "text is not null and lang is not null"
     )
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
-        return LanguageFilters(["und"], np.zeros(1 << SLOT_BITS, np.uint8))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    share = F.lit(0.0)
-    for r in sizes:
-        share = F.when(F.col("lang") == r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["count"])).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < share * (1 << 30))
+        return LanguageFilters(["und"], np.zeros((1, 1 << SLOT_BITS), np.uint8))
+    shares = labelled.sparkSession.createDataFrame(
+        [(r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["count"])) for r in sizes], "lang string, share double"
+    )
+    chosen = rows.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    )
     numbers = {r["lang"]: i for i, r in enumerate(sizes)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +130,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
     totals = np.maximum(1, np.bincount(found.lang, found.n, len(sizes)))
     found["rate"] = found.n / totals[found.lang]
     typical = found[found.rate >= TYPICAL * found.groupby("gram").rate.transform("max")]
-    members = typical.assign(bit=np.uint64(1) << typical.lang.astype(np.uint64)).groupby("gram").bit.sum()
-    return LanguageFilters.of(list(numbers), members.index.to_numpy(np.int64).view(np.uint64), members.to_numpy(np.uint64))
+    grams, at = np.unique(typical.gram.to_numpy(np.int64).view(np.uint64), return_inverse=True)
+    row, bit = np.divmod(typical.lang.to_numpy(np.int64), WORD_BITS)
+    members = np.zeros((-(-len(numbers) // WORD_BITS), len(grams)), np.uint64)
+    np.bitwise_or.at(members, (row, at), np.uint64(1) << bit.astype(np.uint64))
+    return LanguageFilters.of(list(numbers), grams, members)
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
@@ -150,5 +158,9 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters, text: str = "te
 
 @carrying_other_columns
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language is undetermined: those with no letter in their text."""
-    return predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != "und").select(*docs.columns)
+    """``docs`` without the rows whose language is undetermined: those with no letter in their text.
+
+    Texts with letters stay even if there were no labels to learn languages from.
+    """
+    known = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
+    return predict_languages(docs, fit_languages(docs)).where(known).select(*docs.columns)
