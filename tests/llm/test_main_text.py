@@ -26,6 +26,22 @@ def test_article_without_surroundings(page):
     assert main_text(page) == f"Top\n{A}\n{B}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><div id=page class='has-sidebar'><article><h1>Top</h1><p>{A}</p><p>{B}</p></article><div class='sidebar'>{words(6, 70)}</div></div>",
+        f"<body><div class='post comment-open'><h1>Top</h1><p>{A}</p><p>{B}</p><div class='share'>{words(5, 9)}</div></div>",
+        f"<body><article><h1>Top</h1><p>{A}</p><p>{B}</p></article>"
+        f"<div class='comments'><article class='comment'><p>{words(7, 200)}</p></article></div>",
+        f"<html><head><title>T</title><meta charset=utf-8><body><h1>Top</h1><p>{A}</p><p>{B}</p></body></html>",
+        f"<html><head><title>T</title><link rel=x><h1>Top</h1><p>{A}</p><p>{B}</p></html>",
+    ],
+    ids=["wrapper", "post", "comments", "open head", "no body tag"],
+)
+def test_articles_in_elements_named_like_surroundings(page):
+    assert main_text(page) == f"Top\n{A}\n{B}"
+
+
 def test_references_and_white_space():
     assert main_text(f"<p>{A}\n\t &amp; &lt;b&gt; &#233;&nbsp;<b>x</b>y<br>z</p>") == f"{A} & <b> é xy z"
 

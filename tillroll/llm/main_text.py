@@ -5,6 +5,8 @@ or lowered by how much of it is links.  The sum of its children's densities
 tells how much dense text a node gathers; the node with the largest sum is the
 core of the article.  The lowest density on the way from it up to the body is
 the threshold that neighbouring parts must reach to belong to the article too.
+Parts whose class, id or role names them as surroundings are left out first,
+unless they hold the article.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ SURROUNDINGS = re.compile(
     r"complementary|navigation)(?:$|[\s_-])",
     re.I,
 )
+#: A part named as surroundings is read all the same if it has this many times the text outside such parts.
+OUTWEIGHS = 4
+#: Elements that may stand in a page's head; any other ends it.
+HEAD_CONTENT = frozenset("head html base link meta noscript script style template title".split())
 #: Elements that never have content or an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text; all others begin and end a block.
@@ -61,7 +67,7 @@ class Page:
     """A page's elements in page order: names, parents, and pieces of text with their block."""
 
     def __init__(self, source: str):
-        self.names, self.parents, self.dropped = ["body"], [-1], [False]
+        self.names, self.parents, self.dropped, self.named = ["body"], [-1], [False], [False]
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
         open_nodes = [0]
@@ -76,6 +82,8 @@ class Page:
             name = name.lower()
             if name not in INLINE:
                 self.block += 1
+            if not token[2] and name not in HEAD_CONTENT and self.names[open_nodes[-1]] == "head":
+                open_nodes.pop()
             if token[2]:
                 self._close(open_nodes, name)
             elif name == "br":
@@ -84,6 +92,8 @@ class Page:
                 self._open(open_nodes, name, token[4])
         if at < len(source):
             self._text(open_nodes[-1], source[at:])
+        if any(self.named):
+            self._drop_surroundings()
 
     def _text(self, node: int, text: str) -> None:
         if not self.dropped[node]:
@@ -101,13 +111,47 @@ class Page:
                     break
         parent = open_nodes[-1]
         drop = self.dropped[parent] or name in DROPPED or (name == "header" and not self._within_article(open_nodes))
-        if attributes and not drop and name not in ("article", "main"):
-            drop = any(SURROUNDINGS.search(a or b or c) for a, b, c in _NAMES.findall(attributes)) or bool(_HIDDEN.search(attributes))
+        named = False
+        if attributes and not drop:
+            drop = name not in ("article", "main") and bool(_HIDDEN.search(attributes))
+            named = not drop and any(SURROUNDINGS.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+        self.named.append(named)
         self.names.append(name)
         self.parents.append(parent)
         self.dropped.append(drop)
         open_nodes.append(len(self.names) - 1)
 
+    def _drop_surroundings(self) -> None:
+        """Drop the elements named as surroundings that hold neither an article nor most of the text."""
+        n = len(self.names)
+        size, holds = [0] * n, [False] * n
+        for node, _, text in self.texts:
+            size[node] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            if self.names[i] == "a":
+                size[i] = 0
+            p = self.parents[i]
+            size[p] += size[i]
+            # An article that is itself named so may be a comment.
+            article = self.names[i] == "main" or (self.names[i] == "article" and not self.named[i])
+            holds[p] |= holds[i] or (article and not self.dropped[i])
+        doubtful = [self.named[i] and not holds[i] and self.names[i] not in ("article", "main") for i in range(n)]
+        # The nearest doubtful element around each element, and the text outside of those within each.
+        around, plain = [0] * n, size[:]
+        for i in range(1, n):
+            p = self.parents[i]
+            around[i] = p if doubtful[p] else around[p]
+            if doubtful[i]:
+                plain[around[i]] -= size[i]
+        for i in range(1, n):
+            if doubtful[i] and not self.dropped[self.parents[i]]:
+                if size[i] > OUTWEIGHS * plain[around[i]]:
+                    plain[i] += plain[around[i]]
+                else:
+                    self.dropped[i] = True
+            self.dropped[i] |= self.dropped[self.parents[i]]
+        self.texts = [t for t in self.texts if not self.dropped[t[0]]]
+
     def _within_article(self, open_nodes: list[int]) -> bool:
         return any(self.names[n] in ("article", "main") for n in open_nodes)
 
