@@ -31,6 +31,10 @@ def test_cheapest_length_is_opened():
     assert packing.best_fit([5000])[0][2] == 8192
 
 
+def test_texts_that_fill_half_a_sequence_share_longer_ones():
+    assert packing.best_fit([600] * 3) == [(0, 0, 2048), (0, 600, 2048), (0, 1200, 2048)]
+
+
 def test_documents_come_back_whole(spark):
     texts = ODD_TEXTS + [words(i, 5 + 40 * i) for i in range(60)]
     docs = documents(spark, texts)

@@ -1,9 +1,8 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Best fit: the longest pieces go first, each into the open sequence that it
-fills best.  If none has room, a sequence is opened whose length costs least
-for the tokens it can still be filled with.  In the end every sequence shrinks
-to the shortest permitted length that holds its contents.
+Every sequence begins with the longest piece that is left.  For each permitted
+length that holds it, the rest is filled on trial with the longest pieces that
+still fit; the filling that costs least per token is kept.
 """
 
 from __future__ import annotations
@@ -37,34 +36,37 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: Callabl
     Sizes lie between 1 and the largest length; equal sizes keep their order.
     """
     lengths = tuple(sorted(lengths))
-    left = sum(sizes)
-    placed: list[tuple[int, int]] = [(0, 0)] * len(sizes)
-    used: list[int] = []
-    capacity: list[int] = []
-    open_by_room: dict[int, list[int]] = {}
-    rooms = 0  # bit r is set if a sequence with room r is open
-    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        size = sizes[i]
-        fitting = rooms >> size
-        if fitting:
-            room = size + (fitting & -fitting).bit_length() - 1
-            sequence = open_by_room[room].pop()
-            if not open_by_room[room]:
-                rooms ^= 1 << room
-        else:
-            room = min((c for c in lengths if c >= size), key=lambda c: cost(c) / min(c, left))
-            sequence = len(used)
-            used.append(0)
-            capacity.append(room)
-        placed[i] = (sequence, used[sequence])
-        used[sequence] += size
-        left -= size
-        room -= size
-        if room:
-            open_by_room.setdefault(room, []).append(sequence)
-            rooms |= 1 << room
-    final = [next(c for c in lengths if c >= u) for u in used]
-    return [(s, offset, final[s]) for s, offset in placed]
+    waiting: dict[int, list[int]] = {}
+    for i in range(len(sizes) - 1, -1, -1):
+        waiting.setdefault(sizes[i], []).append(i)
+    present = sum(1 << size for size in waiting)  # bit s is set if a piece of size s is left
+
+    def filling(room: int) -> tuple[float, int, list[tuple[int, int]]]:
+        """Cost per token, final length, and how many pieces of which size."""
+        taken, used, left = [], 0, present
+        while fitting := left & ((2 << (room - used)) - 1):
+            size = fitting.bit_length() - 1
+            n = min(len(waiting[size]), (room - used) // size)
+            taken.append((size, n))
+            used += n * size
+            left = fitting ^ (1 << size)
+        final = next(c for c in lengths if c >= used)
+        return cost(final) / used, final, taken
+
+    placed: list[tuple[int, int, int]] = [(0, 0, 0)] * len(sizes)
+    sequence = 0
+    while present:
+        longest = present.bit_length() - 1
+        _, final, taken = min((filling(c) for c in lengths if c >= longest), key=lambda f: f[:2])
+        offset = 0
+        for size, n in taken:
+            for _ in range(n):
+                placed[waiting[size].pop()] = (sequence, offset, final)
+                offset += size
+            if not waiting[size]:
+                present ^= 1 << size
+        sequence += 1
+    return placed
 
 
 def split_text(text: str, counts: WordCounts, longest: int) -> list[tuple[str, int]]:
