@@ -9,13 +9,27 @@ the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, language, main_text, packing, passages, perplexity, simhash, token_counts, vectors
+from tillroll.llm import (
+    decontaminate,
+    language,
+    main_text,
+    packing,
+    passages,
+    perplexity,
+    simhash,
+    token_counts,
+    vector_codes,
+    vectors,
+    whitening,
+)
 from tillroll.llm import perspectives as chat
+from tillroll.llm.graph import stored
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -109,3 +123,24 @@ def chat_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's near-duplicate links and group."""
     return vectors.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 32 leading principal components, one row per component."""
+    return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's short code with its error and that of all vectors of its label."""
+    table = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(table)
+    entries = ",".join(str(x) for book in books for x in book.ravel())
+    coded = stored(vector_codes.encode_vectors(table, books), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
