@@ -22,6 +22,7 @@ from tillroll.llm import (
     packing,
     passages,
     perplexity,
+    repeats,
     simhash,
     token_counts,
     vector_codes,
@@ -144,3 +145,16 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much of it repeats earlier text of 100 bytes or more, and a digest of the rest."""
+    found = repeats.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

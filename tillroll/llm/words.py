@@ -37,6 +37,15 @@ def pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a * _BASE + b)
 
 
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` over every ``width`` neighbouring values."""
+    reach = 1
+    while reach * 2 <= width:
+        values = best(values[:-reach], values[reach:])
+        reach *= 2
+    return best(values[: len(values) - (width - reach)], values[width - reach :]) if width > reach else values
+
+
 @lru_cache(maxsize=4)
 def _byte_values(separators: bytes) -> np.ndarray:
     """A random-looking value per byte, the same for both cases of a letter, 0 for separators."""
