@@ -25,7 +25,7 @@ from tillroll.llm.words import mix, sliding
 
 LENGTH = 100
 #: Bytes of an anchor.
-ANCHOR = 24
+ANCHOR = 40
 ANCHORS = LENGTH - ANCHOR + 1
 #: At most so many fragments with one anchor are sorted together; more are divided by the text around it.
 GATHERED = 4096
@@ -37,7 +37,17 @@ SORTED = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 24) - 1)
 
-FRAGMENT = "key long, content long, doc long, start int, windows int, anchor int"
+#: ``place`` holds three numbers: first window, number of windows, and how far after the first window the anchor begins.
+FRAGMENT = "key long, content long, doc long, place long"
+COLUMNS = ["key", "content", "doc", "place"]
+
+
+def _packed(start: np.ndarray, windows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    return start.astype(np.int64) << 16 | windows.astype(np.int64) << 8 | anchor.astype(np.int64)
+
+
+def _unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 16, place >> 8 & 255, place & 255
 
 
 @lru_cache(maxsize=1)
@@ -113,8 +123,8 @@ def fragments(docs: DataFrame) -> DataFrame:
                 start = start + np.maximum(first - offsets[row + text], 0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), batch.column(0).take(pa.array(text + row)),
-                     *(pa.array(x.astype(np.int32)) for x in (start, windows, anchor))],
-                    ["key", "content", "doc", "start", "windows", "anchor"],
+                     pa.array(_packed(start, windows, anchor))],
+                    COLUMNS,
                 )
 
     return docs.select("doc", "text").where(F.octet_length("text") >= LENGTH).mapInArrow(run, FRAGMENT)
@@ -160,7 +170,7 @@ def _cut(docs: DataFrame, wanted: DataFrame, width: int | None) -> DataFrame:
     With ``width`` they are divided into fragments of at most so many windows,
     each keyed by the text that all such windows have in common.
     """
-    each = wanted.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "anchor")).alias("fragments"))
+    each = wanted.groupBy("doc").agg(F.collect_list(F.struct("key", "place")).alias("fragments"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +178,8 @@ def _cut(docs: DataFrame, wanted: DataFrame, width: int | None) -> DataFrame:
             lists = batch.column("fragments")
             found = lists.flatten()
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            key, start, windows, anchor = (found.field(i).to_numpy() for i in range(4))
+            key = found.field(0).to_numpy()
+            start, windows, anchor = _unpacked(found.field(1).to_numpy())
             for i in range(0, len(row), 4096):
                 part = slice(i, i + 4096)
                 begin = offsets[row[part]] + start[part]
@@ -176,7 +187,7 @@ def _cut(docs: DataFrame, wanted: DataFrame, width: int | None) -> DataFrame:
                 docs_of = batch.column("doc").take(pa.array(row[part]))
                 if width is None:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key[part]), docs_of, pa.array(start[part]), pa.array(texts, pa.binary())], ["key", "doc", "start", "text"]
+                        [pa.array(key[part]), docs_of, pa.array(start[part].astype(np.int32)), pa.array(texts, pa.binary())], ["key", "doc", "start", "text"]
                     )
                 else:
                     yield _divided(key[part], docs_of, start[part], anchor[part], texts, width)
@@ -190,7 +201,7 @@ def _hash(*parts: bytes) -> int:
 
 
 def _divided(key: np.ndarray, docs: pa.Array, start: np.ndarray, anchor: np.ndarray, texts: list[bytes], width: int) -> pa.RecordBatch:
-    rows = []
+    keys, contents, rows, places = [], [], [], []
     for i, text in enumerate(texts):
         at, first = int(anchor[i]), 0
         while first < len(text) - LENGTH + 1:
@@ -198,14 +209,13 @@ def _divided(key: np.ndarray, docs: pa.Array, start: np.ndarray, anchor: np.ndar
             group = (at - first) // width
             end = min(at - group * width + 1, len(text) - LENGTH + 1)
             common = text[at - group * width : at + LENGTH - (group + 1) * width + 1]
-            new_key = _hash(int(key[i]).to_bytes(8, "little", signed=True), group.to_bytes(4, "little"), common)
-            rows.append((new_key, _hash(text[first : end + LENGTH - 1]), i, int(start[i]) + first, end - first, at - first))
+            keys.append(_hash(int(key[i]).to_bytes(8, "little", signed=True), group.to_bytes(4, "little"), common))
+            contents.append(_hash(text[first : end + LENGTH - 1]))
+            rows.append(i)
+            places.append((int(start[i]) + first, end - first, at - first))
             first = end
-    columns = list(zip(*rows)) if rows else [()] * 6
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-    arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
-    arrays[2] = docs.take(arrays[2])
-    return pa.RecordBatch.from_arrays(arrays, ["key", "content", "doc", "start", "windows", "anchor"])
+    place = _packed(*np.array(places, np.int64).reshape(-1, 3).T)
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(contents, pa.int64()), docs.take(pa.array(rows, pa.int64())), pa.array(place)], COLUMNS)
 
 
 def later_windows(texts: list[bytes]) -> np.ndarray:
@@ -269,9 +279,11 @@ def _later_spans(docs: DataFrame) -> DataFrame:
     spans = []
     found = fragments(docs)
     for width in (*DIVIDED, None):
-        ordered = found.repartitionByRange("key", "content", "doc", "start").sortWithinPartitions("key", "content", "doc", "start")
+        ordered = found.repartitionByRange(*COLUMNS).sortWithinPartitions(*COLUMNS)
         found = stored(ordered.mapInArrow(_copies, f"{FRAGMENT}, copy boolean"), "fragments")
-        spans.append(found.where("copy").select("doc", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end")))
+        start = F.shiftright("place", 16).cast("int")
+        windows = F.shiftright("place", 8).bitwiseAND(255).cast("int")
+        spans.append(found.where("copy").select("doc", start.alias("start"), (start + windows + LENGTH - 1).alias("end")))
         meeting = found.where("not copy")
         crowded = None
         if width is not None:

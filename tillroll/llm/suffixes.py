@@ -46,6 +46,38 @@ def _induced(text: np.ndarray, ascending: np.ndarray, seeds: np.ndarray) -> np.n
     return np.array(order)
 
 
+def _ranked_stretches(text: np.ndarray, ascending: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The rank of each stretch between leftmost ascending suffixes; equal ones share theirs.
+
+    A stretch reaches up to the next one's first letter, inclusive.  Of equal
+    letters the descending one is smaller, so no stretch begins another.
+    """
+    letters = np.append(text * 2 + ascending, 0)
+    bits = int(letters.max()).bit_length()
+    at_once = max(1, 62 // bits)
+    ends = np.append(leftmost[1:], len(text) - 1)
+    rank = np.zeros(len(leftmost), np.int64)
+    open_, depth = np.arange(len(leftmost)), 0
+    while len(open_):
+        key = np.zeros(len(open_), np.int64)
+        for i in range(depth, depth + at_once):
+            at = leftmost[open_] + i
+            key = key << bits | np.where(at <= ends[open_], letters[np.minimum(at, len(text))], 0)
+        order = np.lexsort((key, rank[open_]))
+        open_, key = open_[order], key[order]
+        old = rank[open_]
+        new_rank = np.append(True, old[1:] != old[:-1])
+        new = new_rank | np.append(True, key[1:] != key[:-1])
+        at = np.arange(len(open_))
+        # A rank is the number of smaller stretches.
+        rank[open_] = old + np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(new_rank, at, 0))
+        depth += at_once
+        alone = new & np.append(new[1:], True)
+        open_ = open_[~alone]
+        open_ = open_[leftmost[open_] + depth <= ends[open_]]
+    return rank
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of ``text`` in their order, by induced sorting.
 
@@ -58,39 +90,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ascending = _ascending(text)
     leftmost = np.flatnonzero(ascending[1:] & ~ascending[:-1]) + 1
     if not len(leftmost):
-        return np.arange(len(text))[::-1] if len(text) > 1 else np.zeros(len(text), np.int64)
-    roughly = _induced(text, ascending, leftmost[np.argsort(text[leftmost], kind="stable")])
-    is_leftmost = np.zeros(len(text), bool)
-    is_leftmost[leftmost] = True
-    stretches = roughly[is_leftmost[roughly]]
-    names = np.zeros(len(text), np.int64)
-    names[stretches] = np.cumsum(~_same_stretch(text, leftmost, stretches)) - 1
-    reduced = names[leftmost]
-    if reduced.max() + 1 < len(reduced):
-        ordered = leftmost[suffix_array(reduced)]
-    else:
-        ordered = stretches
-    return _induced(text, ascending, ordered)
-
-
-def _same_stretch(text: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Whether each stretch of ``ordered`` equals the one before it.
-
-    A stretch reaches from a leftmost ascending suffix to the next, inclusive.
-    """
-    length = np.zeros(len(text), np.int64)
-    length[leftmost] = np.diff(leftmost, append=len(text) - 1) + 1
-    same = np.zeros(len(ordered), bool)
-    same[1:] = length[ordered[1:]] == length[ordered[:-1]]
-    open_ = np.flatnonzero(same)
-    step = 0
-    while len(open_):
-        a, b = ordered[open_], ordered[open_ - 1]
-        equal = text[a + step] == text[b + step]
-        same[open_[~equal]] = False
-        step += 1
-        open_ = open_[equal & (length[a] > step)]
-    return same
+        return np.arange(len(text))[::-1]
+    rank = _ranked_stretches(text, ascending, leftmost)
+    taken = np.bincount(rank, minlength=len(rank)) > 0
+    order = np.argsort(rank) if taken.all() else suffix_array((np.cumsum(taken) - 1)[rank])
+    return _induced(text, ascending, leftmost[order])
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, longest: int) -> np.ndarray:
