@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_date, utc_date
+from tillroll.functions.money import exact_product
 
 
 def delivery_gaps(delivered: DataFrame) -> DataFrame:
@@ -34,12 +35,13 @@ def voids_and_returns(feed: DataFrame) -> DataFrame:
 
     All rows of a store with one transaction id are one transaction: with
     units sold and taken back it is a void, with units only taken back a return.
-    Delivering a row again changes nothing.  Amounts are exact for prices
-    below 1e17 with up to ten decimals.
+    Delivering a row again changes nothing.  Null, negative and non-finite
+    prices count as 0; amounts are summed exactly.
     """
-    units = F.coalesce("quantity", F.lit(1)).cast("decimal(10,0)")
-    price = F.coalesce(F.col("unit_price").try_cast("decimal(27,10)"), F.lit(0))
-    taken_back = F.when(units < 0, -units * F.greatest(price, F.lit(0)).cast("decimal(27,10)"))
+    units = F.coalesce("quantity", F.lit(1)).cast("long")
+    price = F.col("unit_price")
+    price = F.when((price > 0) & (price < float("inf")), price).otherwise(0.0)
+    taken_back = F.when(units < 0, exact_product(-units, price))
     transactions = (
         feed.where(F.col("transaction_id").isNotNull())
         .groupBy("store_id", "transaction_id")
@@ -47,10 +49,12 @@ def voids_and_returns(feed: DataFrame) -> DataFrame:
         .where("_sold OR _back")
     )
     back = F.count_if("_back")
+    fractions = F.sum("_amount.fraction").cast("decimal(38,27)")
+    total = (F.sum("_amount.whole") + F.round(fractions, 2)).cast("double") + F.sum("_amount.large")
     return transactions.groupBy("store_id").agg(
         F.count_if(~F.col("_back")).alias("sales"),
         F.count_if(F.col("_back") & F.col("_sold")).alias("voids"),
         F.count_if(F.col("_back") & ~F.col("_sold")).alias("returns"),
         (back.cast("double") / F.count(F.lit(1))).alias("reversed_share"),
-        F.coalesce(F.round(F.sum("_amount"), 2).cast("double"), F.lit(0.0)).alias("reversed_amount"),
+        F.coalesce(total, F.lit(0.0)).alias("reversed_amount"),
     )

@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillroll.functions.money import cents, half_up_mean_of_cents, money
+from tillroll.functions.money import cents, exact_mean, exact_total, summable
+
+
+#: Kinds of measure that add up money, and the column each reads by default.
+MONEY = {"revenue": "total_amount", "mean_amount": "total_amount", "mean_price": "unit_price"}
 
 
 @dataclass(frozen=True)
@@ -36,42 +40,27 @@ class Measure:
             return [F.count(F.lit(1)).alias(n)]
         if self.kind == "units":
             return [F.sum(F.col("quantity").cast("long")).alias(n)]
-        if self.kind in ("revenue", "mean_amount"):
-            c = self.column or "total_amount"
-            return [F.sum(cents(c)).alias(f"_{n}_cents"), F.count(c).alias(f"_{n}_n")]
-        if self.kind == "mean_price":
-            c = self.column or "unit_price"
-            return [F.sum(money(c)).alias(f"_{n}_sum"), F.count(c).alias(f"_{n}_n")]
+        if self.kind in MONEY:
+            return [F.sum(part).alias(f"_{n}_{name}") for name, part in self.parts().items()]
         if self.kind in ("first", "min"):
             return [F.min(self.column).alias(n)]
         if self.kind in ("last", "max"):
             return [F.max(self.column).alias(n)]
         raise ValueError(f"unknown measure kind {self.kind!r}")
 
+    def parts(self) -> dict[str, Column]:
+        """For money: what to add up for an exact total or mean."""
+        return summable(self.column or MONEY[self.kind], below_cents=self.kind == "mean_price")
+
     def final(self) -> Column:
         n = self.name
         if self.kind == "revenue":
-            return (F.col(f"_{n}_cents") / F.lit(100)).cast("double").alias(n)
-        if self.kind == "mean_amount":
-            return half_up_mean_of_cents(f"_{n}_cents", f"_{n}_n").alias(n)
-        if self.kind == "mean_price":
-            return (
-                F.expr(_half_up_decimal_mean(f"_{n}_sum", f"_{n}_n")).alias(n)
-            )
+            return exact_total(n).alias(n)
+        if self.kind in MONEY:
+            return exact_mean(n, below_cents=self.kind == "mean_price").alias(n)
         return F.col(n)
 
 
-def _half_up_decimal_mean(total: str, count: str) -> str:
-    """Half-up mean to cents of decimal values summing to ``total``, exactly."""
-    s, n = f"`{total}`", f"`{count}`"
-    return (
-        f"CASE WHEN {n} = 0 THEN NULL "
-        f"WHEN abs(CAST({s} AS DOUBLE)) / {n} > 9e16 THEN CAST({s} AS DOUBLE) / {n} "
-        f"WHEN {s} >= 0 THEN CAST(({s} * 200 + {n}) div ({n} * 2) AS DOUBLE) / 100 "
-        f"ELSE -CAST((-{s} * 200 + {n}) div ({n} * 2) AS DOUBLE) / 100 END"
-    )
-
-
 def transactions(name: str = "total_transactions") -> Measure:
     """Count of non-null transaction ids."""
     return Measure(name, "transactions")
@@ -283,16 +272,7 @@ def summary_row_counts(fact: DataFrame, enabled: Sequence[str] | None = None) ->
 
 def overall_stats(fact: DataFrame) -> DataFrame:
     """Rows (null ids included), total revenue and mean amount; ``0, null, null`` when empty."""
-    agg = fact.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(cents("total_amount")).alias("_cents"),
-        F.count("total_amount").alias("_n"),
-    )
-    return agg.select(
-        "total_transactions",
-        (F.col("_cents") / F.lit(100)).cast("double").alias("total_revenue"),
-        half_up_mean_of_cents("_cents", "_n").alias("avg_transaction_value"),
-    )
+    return Summary("overall_stats", [], [Measure("total_transactions", "rows"), revenue(), mean_amount()]).aggregate(fact)
 
 
 def category_share_by_region(fact: DataFrame) -> DataFrame:
@@ -345,8 +325,8 @@ def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
 # partials gives the partials of the new state.  Minimum and maximum are not
 # invertible and are not supported here.
 
-# Type of running price sums: wide enough for any number of exact prices.
-PARTIAL_DECIMAL = "decimal(38,8)"
+# Types of running sums of money: ten digits more than one value has.
+PARTIAL_SUMS = {"cents": "decimal(38,0)", "rest": "decimal(38,25)", "large": "double", "n_large": "long", "n": "long"}
 
 
 def _signed_values(m: Measure, sign: Column) -> list[Column]:
@@ -362,12 +342,8 @@ def _signed_values(m: Measure, sign: Column) -> list[Column]:
         return [sign.cast("long").alias(n)]
     if m.kind == "units":
         return [(sign * F.col("quantity").cast("long")).cast("long").alias(n)]
-    if m.kind in ("revenue", "mean_amount"):
-        c = m.column or "total_amount"
-        return [(sign * cents(c)).cast("decimal(38,0)").alias(f"_{n}_cents"), present(c).alias(f"_{n}_n")]
-    if m.kind == "mean_price":
-        c = m.column or "unit_price"
-        return [(sign * money(c)).cast(PARTIAL_DECIMAL).alias(f"_{n}_sum"), present(c).alias(f"_{n}_n")]
+    if m.kind in MONEY:
+        return [(sign * part).cast(PARTIAL_SUMS[name]).alias(f"_{n}_{name}") for name, part in m.parts().items()]
     raise ValueError(f"measure {m.name} ({m.kind}) cannot be maintained from signed rows")
 
 
