@@ -59,7 +59,7 @@ def odd_dir() -> str:
     return path
 
 
-TABLES = ["txn_feed", "feed_lines", "fact_history", "load_log"]
+TABLES = ["txn_feed", "feed_lines", "fact_history", "load_log", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -22,6 +22,13 @@ from tillroll.plans import (
 )
 
 CASES = {
+    "price_before_sale": (analysis.price_before_sale, analysis_sql.PRICE_BEFORE_SALE),
+    "product_price_history": (analysis.product_price_history, analysis_sql.PRODUCT_PRICE_HISTORY),
+    "sales_at_every_level": (analysis.sales_at_every_level, analysis_sql.SALES_AT_EVERY_LEVEL),
+    "similar_product_names": (analysis.similar_product_names, analysis_sql.SIMILAR_PRODUCT_NAMES),
+    "unusual_store_days": (analysis.unusual_store_days, analysis_sql.UNUSUAL_STORE_DAYS),
+    "visit_sessions": (analysis.visit_sessions, analysis_sql.VISIT_SESSIONS),
+    "concurrent_loads": (analysis.concurrent_loads, analysis_sql.CONCURRENT_LOADS),
     "nightly_warehouse_load": (nightly.nightly_warehouse_load, warehouse_sql.NIGHTLY_WAREHOUSE_LOAD),
     "republish_changed_months": (nightly.republish_changed_months, warehouse_sql.REPUBLISH_CHANGED_MONTHS),
     "basket_value_bands": (analysis.basket_value_bands, analysis_sql.BASKET_VALUE_BANDS),

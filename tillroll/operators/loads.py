@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import utc_date
 from tillroll.operators.warehouse import load_time_literal
 
 SUCCESS = "SUCCESS"
@@ -73,3 +74,26 @@ def success_entries(files: DataFrame, log: DataFrame, at: dt.datetime) -> DataFr
     """New log rows marking ``files`` (one column ``source_file``) as loaded."""
     loaded = files.select("source_file", F.lit(SUCCESS).alias("status"), F.lit(None).alias("message"))
     return attempt_entries(loaded, log, at)
+
+
+def concurrent_loads(log: DataFrame) -> DataFrame:
+    """For each UTC day: the most attempts that ran at one moment, and the first such moment.
+
+    An attempt counts from its start up to, not including, its end.  It is
+    divided at midnight, so every day is worked out by itself from its own
+    starts and ends.  Attempts without an end after their start are left out.
+    """
+    microsecond = F.expr("INTERVAL 1 MICROSECOND")
+    ran = log.where(F.col("finished_at") > F.col("started_at")).select("started_at", "finished_at")
+    day = F.explode(F.sequence(utc_date("started_at"), utc_date(F.col("finished_at") - microsecond)))
+    each_day = ran.withColumn("day", day)
+    midnight = F.timestamp_seconds(F.unix_date("day").cast("long") * 86_400)
+    begins = each_day.select("day", F.greatest("started_at", midnight).alias("at"), F.lit(1).alias("change"))
+    ends = each_day.where(utc_date("finished_at") == F.col("day")).select("day", F.col("finished_at").alias("at"), F.lit(-1).alias("change"))
+    moments = begins.unionByName(ends).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    return (
+        moments.withColumn("running", running)
+        .groupBy("day", "running").agg(F.min("at").alias("at"))
+        .groupBy("day").agg(F.max("running").alias("peak_loads"), F.max_by("at", "running").alias("peak_start"))
+    )

@@ -1,12 +1,12 @@
-"""Store supervision: missing deliveries, voided sales and returns."""
+"""Store supervision: missing deliveries, unusual days, voided sales and returns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_date, utc_date
-from tillroll.functions.money import exact_product
+from tillroll.functions.money import cents, exact_product
 
 
 def delivery_gaps(delivered: DataFrame) -> DataFrame:
@@ -58,3 +58,34 @@ def voids_and_returns(feed: DataFrame) -> DataFrame:
         (back.cast("double") / F.count(F.lit(1))).alias("reversed_share"),
         F.coalesce(total, F.lit(0.0)).alias("reversed_amount"),
     )
+
+
+def _middle_twice(values: Column) -> Column:
+    """Twice the median of a sorted array that is not empty: whole numbers stay whole."""
+    n = F.size(values)
+    return values[F.floor((n - 1) / 2).cast("int")] + values[F.floor(n / 2).cast("int")]
+
+
+def unusual_days(fact: DataFrame, days: int = 28, least: int = 7, times: float = 5) -> DataFrame:
+    """Days whose revenue is more than ``times`` the usual spread away from what the store lately sold.
+
+    A day is compared with the store's days with sales among the ``days``
+    calendar days before it, if there are ``least`` of them: usual_revenue is
+    the median of their revenues, spread the median distance from it.  The
+    comparison is made in whole numbers, quarters of a cent.
+    """
+    sold = fact.where(F.col("store_id").isNotNull() & F.col("transaction_date").isNotNull())
+    daily = sold.groupBy("store_id", "transaction_date").agg(F.sum(cents("total_amount")).alias("_cents"))
+    before = Window.partitionBy("store_id").orderBy(F.unix_date("transaction_date")).rangeBetween(-days, -1)
+    compared = (
+        daily.withColumn("_earlier", F.collect_list("_cents").over(before)).where(F.size("_earlier") >= least)
+        .withColumn("_usual", _middle_twice(F.array_sort("_earlier")))
+        .withColumn("_spread", _middle_twice(F.array_sort(F.transform("_earlier", lambda c: F.abs(2 * c - F.col("_usual"))))))
+    )
+    return compared.where(2 * F.abs(2 * F.col("_cents") - F.col("_usual")) > times * F.col("_spread")).select(
+        "store_id",
+        "transaction_date",
+        (F.col("_cents") / 100).cast("double").alias("revenue"),
+        (F.col("_usual").cast("double") / 200).alias("usual_revenue"),
+        (F.col("_spread").cast("double") / 400).alias("spread"),
+    )

@@ -24,17 +24,17 @@ def _warehouse_row(prefix: str = "") -> str:
 
 
 _BATCH_CTE = f", batch AS (SELECT {_warehouse_row()}, {_LOAD_TIME} AS created_at FROM enrich_sales WHERE transaction_id IS NOT NULL)\n"
-_MERGED_CTE = (
+MERGED_CTE = (
     _BATCH_CTE
     + ", merged AS (SELECT * FROM batch UNION ALL SELECT "
     + ", ".join(_FACT + ["created_at"])
     + " FROM fact_history WHERE transaction_id NOT IN (SELECT transaction_id FROM batch))\n"
 )
 
-UPSERT_FACT_HISTORY = _with(_MERGED_CTE + "SELECT * FROM merged")
+UPSERT_FACT_HISTORY = _with(MERGED_CTE + "SELECT * FROM merged")
 
 CATEGORY_SALES_AFTER_MERGE = _with(
-    _MERGED_CTE
+    MERGED_CTE
     + """
 SELECT category, count(transaction_id) AS total_transactions, sum(quantity)::BIGINT AS total_units_sold,
   sum(round(total_amount * 100)::BIGINT)::DOUBLE / 100 AS total_revenue,
@@ -122,10 +122,10 @@ _FILES_TO_LOAD = f"""(SELECT * FROM txn_feed WHERE source_file IN (
   SELECT source_file FROM txn_feed
   WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'SUCCESS')
   GROUP BY source_file HAVING count(*) >= 10 AND greatest({_NULL_PCT}) <= 5))"""
-NIGHTLY_WAREHOUSE_LOAD = _with(_MERGED_CTE + "SELECT * FROM merged", source=_FILES_TO_LOAD)
+NIGHTLY_WAREHOUSE_LOAD = _with(MERGED_CTE + "SELECT * FROM merged", source=_FILES_TO_LOAD)
 
 REPUBLISH_CHANGED_MONTHS = _with(
-    _MERGED_CTE
+    MERGED_CTE
     + """, changed AS (
   SELECT o.year AS old_year, o.month AS old_month, o.transaction_id IS NOT NULL AS was, n.year, n.month
   FROM merged n LEFT JOIN fact_history o USING (transaction_id)
