@@ -1,5 +1,7 @@
 """Articles of made-up web pages."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,29 @@ def test_articles_in_elements_named_like_surroundings(page):
     assert main_text(page) == f"Top\n{A}\n{B}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form action=/x><input type=hidden name=state value=1><div id=content><h1>Top</h1><p>{A}</p><p>{B}</p></div></form>",
+        f"<body><article title='The hidden truth' class='md:block hidden lg:flex'><h1>Top</h1><p>{A}</p><p>{B}</p></article>",
+        f"<body><div title='The hidden truth' class='md:block hidden lg:flex'><h1>Top</h1><p>{A}</p><p>{B}</p></div>",
+        f"<body><main><ul>{LINKS * 3}</ul><h1>Top</h1><p>{A}</p><div><ul>{LINKS}</ul></div><p>{B}</p></main>",
+        f"<body><main><h1>Top</h1><p>{A}</p><div hidden><p>{B}</p></div><p style='color:red;display: none'>{A}</p><p>{B}</p></main>",
+    ],
+    ids=["page in a form", "hidden in a title", "hidden as a class", "menus in main", "hidden parts"],
+)
+def test_forms_menus_and_hidden_parts(page):
+    assert main_text(page) == f"Top\n{A}\n{B}"
+
+
+@pytest.mark.parametrize("broken", ["<i>{n}</u>{n}", "<u><div><i>{n}</u>{n}", "<i>{n}<p>x</p>{n}", "<div>{n}</span>{n}", "<b>{n}<header>{n}"])
+def test_unmatched_tags_take_linear_time(broken):
+    opening, closing = (part for part in broken.split("{n}")[:2])
+    began = time.process_time()
+    assert A in main_text(f"<p>{A}</p>" + opening * 100_000 + closing * 100_000)
+    assert time.process_time() - began < 4
+
+
 def test_references_and_white_space():
     assert main_text(f"<p>{A}\n\t &amp; &lt;b&gt; &#233;&nbsp;<b>x</b>y<br>z</p>") == f"{A} & <b> é xy z"
 

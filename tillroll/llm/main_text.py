@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Elements whose content is never running text.
 DROPPED = frozenset(
     "script style noscript template svg math canvas iframe object video audio map head title "
-    "nav footer aside form button select textarea input label dialog menu".split()
+    "nav footer aside button select textarea input label dialog menu".split()
 )
 #: Words that mark an element's class, id or role as surroundings of the article.
 SURROUNDINGS = re.compile(
@@ -33,6 +33,8 @@ SURROUNDINGS = re.compile(
     r"complementary|navigation)(?:$|[\s_-])",
     re.I,
 )
+#: Elements that mostly surround the article, but may also hold the whole page.
+DOUBTFUL = frozenset({"form"})
 #: A part named as surroundings is read all the same if it has this many times the text outside such parts.
 OUTWEIGHS = 4
 #: Elements that may stand in a page's head; any other ends it.
@@ -60,7 +62,15 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_VALUES = re.compile(r"\"[^\"]*\"|'[^']*'")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+_STYLED_AWAY = re.compile(r"\bstyle\s*=\s*(?:\"[^\"]*?display\s*:\s*none|'[^']*?display\s*:\s*none|display:none)", re.I)
+#: A part of an article with at least so many links, which hold most of its text, is a menu.
+MENU_LINKS = 3
+
+
+def _is_hidden(attributes: str) -> bool:
+    return bool(_HIDDEN.search(_VALUES.sub("''", attributes)) or _STYLED_AWAY.search(attributes))
 
 
 class Page:
@@ -70,7 +80,8 @@ class Page:
         self.names, self.parents, self.dropped, self.named = ["body"], [-1], [False], [False]
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
-        open_nodes = [0]
+        # The elements that are open, and for each name (and for scopes) at which depths they stand.
+        open_nodes, self.depths = [0], {}
         at = 0
         for token in _TOKEN.finditer(source):
             if token.start() > at:
@@ -83,7 +94,7 @@ class Page:
             if name not in INLINE:
                 self.block += 1
             if not token[2] and name not in HEAD_CONTENT and self.names[open_nodes[-1]] == "head":
-                open_nodes.pop()
+                self._end(open_nodes, len(open_nodes) - 1)
             if token[2]:
                 self._close(open_nodes, name)
             elif name == "br":
@@ -101,26 +112,35 @@ class Page:
 
     def _open(self, open_nodes: list[int], name: str, attributes: str) -> None:
         if name not in INLINE:
-            closes = CLOSED_BY.get(name, ()) or {"p"}
-            for depth in range(len(open_nodes) - 1, 0, -1):
-                above = self.names[open_nodes[depth]]
-                if above in closes:
-                    del open_nodes[depth:]
-                    break
-                if above in SCOPES:
-                    break
+            ended = max(map(self._innermost, CLOSED_BY.get(name, ("p",))))
+            if ended > self._innermost(SCOPES):
+                self._end(open_nodes, ended)
         parent = open_nodes[-1]
-        drop = self.dropped[parent] or name in DROPPED or (name == "header" and not self._within_article(open_nodes))
-        named = False
+        drop = self.dropped[parent] or name in DROPPED or (name == "header" and not (self.depths.get("article") or self.depths.get("main")))
+        named = name in DOUBTFUL and not drop
         if attributes and not drop:
-            drop = name not in ("article", "main") and bool(_HIDDEN.search(attributes))
-            named = not drop and any(SURROUNDINGS.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+            drop = name not in ("article", "main") and _is_hidden(attributes)
+            named = not drop and (named or any(SURROUNDINGS.search(a or b or c) for a, b, c in _NAMES.findall(attributes)))
         self.named.append(named)
         self.names.append(name)
         self.parents.append(parent)
         self.dropped.append(drop)
+        for key in (name, SCOPES) if name in SCOPES else (name,):
+            self.depths.setdefault(key, []).append(len(open_nodes))
         open_nodes.append(len(self.names) - 1)
 
+    def _innermost(self, name: str | frozenset) -> int:
+        """Depth of the innermost open element of this name, or 0."""
+        depths = self.depths.get(name)
+        return depths[-1] if depths else 0
+
+    def _end(self, open_nodes: list[int], depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        while len(open_nodes) > depth:
+            name = self.names[open_nodes.pop()]
+            for key in (name, SCOPES) if name in SCOPES else (name,):
+                self.depths[key].pop()
+
     def _drop_surroundings(self) -> None:
         """Drop the elements named as surroundings that hold neither an article nor most of the text."""
         n = len(self.names)
@@ -152,19 +172,13 @@ class Page:
             self.dropped[i] |= self.dropped[self.parents[i]]
         self.texts = [t for t in self.texts if not self.dropped[t[0]]]
 
-    def _within_article(self, open_nodes: list[int]) -> bool:
-        return any(self.names[n] in ("article", "main") for n in open_nodes)
-
     def _close(self, open_nodes: list[int], name: str) -> None:
-        for depth in range(len(open_nodes) - 1, 0, -1):
-            if self.names[open_nodes[depth]] == name:
-                del open_nodes[depth:]
-                return
-            if name in INLINE and self.names[open_nodes[depth]] in SCOPES:
-                return
-
-    def densities(self) -> tuple[list[float], list[float]]:
-        """Each node's composite density, and the sum of its children's."""
+        depth = self._innermost(name)
+        if depth and (name not in INLINE or depth > self._innermost(SCOPES)):
+            self._end(open_nodes, depth)
+
+    def densities(self) -> tuple[list[float], list[float], list[bool]]:
+        """Each node's composite density, the sum of its children's, and whether it is hardly more than links."""
         n = len(self.names)
         chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
         for node, _, text in self.texts:
@@ -188,18 +202,19 @@ class Page:
                 density[i] = c / t * max(0.0, math.log(max(1.0, c / lc * t / lt)) / math.log(max(base, 1.0) + 1.0))
                 if i:
                     sums[self.parents[i]] += density[i]
-        return density, sums
+        menus = [tags >= MENU_LINKS and 2 * link > all_ for tags, link, all_ in zip(link_tags, link_chars, chars)]
+        return density, sums, menus
 
-    def main_nodes(self) -> set[int]:
-        """The roots of the subtrees that make up the article."""
-        density, sums = self.densities()
+    def main_nodes(self) -> tuple[set[int], set[int]]:
+        """The roots of the subtrees that make up the article, and of those within that do not belong to it."""
+        density, sums, menus = self.densities()
         core = max(range(len(sums)), key=sums.__getitem__)
         path = [core]
         while path[-1]:
             path.append(self.parents[path[-1]])
         for node in path:
             if self.names[node] in ("article", "main"):
-                return {node}
+                return {node}, {i for i, menu in enumerate(menus) if menu and i != node and self.names[i] not in INLINE and i not in path}
         threshold = min(density[n] for n in path)
         on_path = set(path)
         # A heading belongs to the text that it stands above.
@@ -208,7 +223,7 @@ class Page:
             for i in range(1, len(sums))
             if self.parents[i] in on_path and i not in on_path and self.parents[i] != core
             and (density[i] >= threshold > 0 or self.names[i] in HEADINGS)
-        }
+        }, set()
 
 
 def main_text(source: str | None) -> str:
@@ -220,10 +235,10 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = Page(source)
-    chosen = page.main_nodes()
+    chosen, left_out = page.main_nodes()
     inside = [False] * len(page.names)
     for i, parent in enumerate(page.parents):
-        inside[i] = i in chosen or (parent >= 0 and inside[parent])
+        inside[i] = i in chosen or (parent >= 0 and inside[parent] and i not in left_out)
     # Text straight in the body counts when the body itself is the core.
     lines: dict[int, list[str]] = {}
     for node, block, text in page.texts:
