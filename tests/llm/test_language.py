@@ -34,18 +34,18 @@ def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["text", None])
     filters = language.fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in language.predict_languages(docs, filters).collect()} == {"und"}
-    assert language.drop_undetermined(docs.limit(0)).count() == 0
+    assert language.keep_languages(docs.limit(0)).count() == 0
 
 
 def test_only_texts_without_letters_are_dropped(spark):
     docs = documents(spark, ["Some text.", "123 ...", None, "x"]).withColumn("lang_pred", F.lit("own column"))
-    kept = language.drop_undetermined(docs)
+    kept = language.keep_languages(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
 
 
 def test_texts_stay_when_no_document_has_a_label(spark):
     docs = documents(spark, ["Some text.", "123 ...", None, "Ωμέγα"]).withColumn("lang", F.lit(None).cast("string"))
-    assert sorted(r.doc_id for r in language.drop_undetermined(docs).collect()) == [0, 3]
+    assert sorted(r.doc_id for r in language.keep_languages(docs).collect()) == [0, 3]
 
 
 def test_more_languages_than_bits_in_a_word(spark):
@@ -55,3 +55,25 @@ def test_more_languages_than_bits_in_a_word(spark):
     filters = language.fit_languages(docs)
     assert len(filters.languages) == 150
     assert language.predict_languages(docs, filters).where("lang_pred <> lang").count() == 0
+
+
+def test_a_language_with_two_texts_is_predicted(spark, medium_dir):
+    # Made-up words in letters that no other text has.
+    rare = ["".join(chr(0x10D0 + ord(c) % 33) if c != " " else c for c in words(i, 60)) for i in (1, 2, 3)]
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    labelled = docs.unionByName(spark.createDataFrame([(-1, rare[0], "zz", "made-up", 0), (-2, rare[1], "zz", "made-up", 0)], DOCS))
+    filters = language.fit_languages(labelled)
+    found = language.predict_languages(documents(spark, rare), filters).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(0, "zz"), (1, "zz"), (2, "zz")]
+    others = language.predict_languages(docs.where("lang is not null"), filters)
+    assert others.where("lang_pred = lang").count() >= 0.98 * others.count()
+
+
+def test_only_wanted_languages_stay_and_missing_labels_are_filled_in(spark):
+    # Made-up languages with words of their own; the last text of each has no label.
+    rows = [(10 * i + j, f"{words(i, 40)} {words(100 * i + j, 3)}", None if j == 9 else name, "made-up", 0) for i, name in enumerate(["aa", "bb", "cc"], 1) for j in range(10)]
+    docs = spark.createDataFrame(rows, DOCS)
+    everything = {r.doc_id: r.lang for r in language.keep_languages(docs).collect()}
+    assert everything == {i: ["aa", "bb", "cc"][i // 10 - 1] for i in (r[0] for r in rows)}
+    assert {r.doc_id // 10 for r in language.keep_languages(docs, ["aa", "cc"]).collect()} == {1, 3}
+    assert language.keep_languages(docs, []).count() == 0

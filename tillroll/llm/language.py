@@ -10,7 +10,7 @@ false positives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,11 @@ LENGTH = 5
 TEXTS_PER_LANGUAGE = 3000
 #: A language contains a sequence that it uses at least this share as often as any language does.
 TYPICAL = 0.35
+#: A sequence has to be seen once, and once more for each so many sequences of its language, up to ``SEEN`` times.
+SEEN = 3
+SEQUENCES_PER_SIGHTING = 200_000
+#: Sequences added to every language's number, so that a few texts do not make rare sequences look frequent.
+SMOOTHING = 50_000
 SLOT_BITS = 20
 HASHES = 2
 #: Languages per table.
@@ -126,9 +131,10 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
                     )
 
     counted = chosen.select("text", "lang").mapInArrow(count, "lang int, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    found = counted.where("n >= 3").toPandas()
-    totals = np.maximum(1, np.bincount(found.lang, found.n, len(sizes)))
-    found["rate"] = found.n / totals[found.lang]
+    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
+    often = F.least(F.lit(SEEN), 1 + F.floor(F.col("total") / SEQUENCES_PER_SIGHTING))
+    found = counted.join(F.broadcast(totals), "lang").where(F.col("n") >= often).toPandas()
+    found["rate"] = found.n / (found.total + SMOOTHING)
     typical = found[found.rate >= TYPICAL * found.groupby("gram").rate.transform("max")]
     grams, at = np.unique(typical.gram.to_numpy(np.int64).view(np.uint64), return_inverse=True)
     row, bit = np.divmod(typical.lang.to_numpy(np.int64), WORD_BITS)
@@ -157,10 +163,20 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters, text: str = "te
 
 
 @carrying_other_columns
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language is undetermined: those with no letter in their text.
+def keep_languages(docs: DataFrame, languages: Collection[str] | None = None) -> DataFrame:
+    """``docs`` whose text is in one of ``languages`` (by default any), with ``lang`` filled in where it was null.
 
-    Texts with letters stay even if there were no labels to learn languages from.
+    The language is always the predicted one; given labels only serve to learn
+    from and stay as they are.  Texts without a letter have no language and
+    go.  If there were no labels to learn languages from, all texts with
+    letters stay.
     """
-    known = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
-    return predict_languages(docs, fit_languages(docs)).where(known).select(*docs.columns)
+    filters = fit_languages(docs)
+    found = predict_languages(docs, filters)
+    learned = filters.languages != ["und"]
+    if not learned:
+        return found.where(F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    wanted = F.col("lang_pred") != "und"
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(*languages)
+    return found.where(wanted).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
