@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, words
@@ -56,3 +57,20 @@ def test_nothing_to_learn_from(spark):
     model = perplexity.fit_bigrams(docs.limit(0))
     assert [r.n_known for r in perplexity.score_texts(docs, model).collect()] == [0, 0]
     assert perplexity.score_texts(docs.limit(0), model).count() == 0
+
+
+def test_counts_beyond_32_bits_add_up():
+    pairs = np.array([(1, 2, 5), (3, 4, 2**32 - 1), (5, 6, 2**33 + 7), (7, 8, 2**40)], perplexity._PAIR)
+    total = Counter()
+    for data in perplexity.packed(pairs[:3]):
+        for before, word, n in perplexity.unpacked(data).tolist():
+            total[before, word] += n
+    assert total == {(1, 2): 5, (3, 4): 2**32 - 1, (5, 6): 2**33 + 7}
+
+
+def test_frequent_tokens_are_found_in_all_tasks(spark):
+    texts = [f"the {words(i, 300)}" for i in range(40)] + ["rare " * 50_000]
+    found = set(perplexity.frequent_tokens(documents(spark, texts).select("text")).tolist())
+    the, rare, other = (int(perplexity.hash_words(w)[0][0]) for w in (b"the", b"rare", words(3, 1).encode()))
+    assert rare in found and the not in found and other not in found
+    assert perplexity.frequent_tokens(documents(spark, texts).select("text").limit(0)).size == 0

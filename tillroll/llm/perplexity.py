@@ -31,11 +31,14 @@ END = np.uint64(1)
 BLOCK = 4 << 20
 #: Distinct pairs that a counting task holds before it hands them on.
 HELD_PAIRS = 3_000_000
-#: Tokens that make up more than this share of the first texts have their pairs spread over all ranges.
+#: Tokens that make up more than this share of some texts from everywhere have their pairs spread over all ranges.
 FREQUENT = 0.001
+LOOKED_AT = 2000
+#: Bytes of text whose pairs one range of hashes takes, about.
+RANGE_BYTES = 64 << 20
 _HEAD = np.uint64(24)
 _REST = np.uint64(40)
-_PAIR = np.dtype([("before", "<u8"), ("word", "<u8"), ("n", "<u4")])
+_PAIR = np.dtype([("before", "<u8"), ("word", "<u8"), ("n", "<u8")])
 
 
 def tokens(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -72,6 +75,23 @@ def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return order[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values)
 
 
+def packed(pairs: np.ndarray) -> Iterator[bytes]:
+    """Pairs as bytes with counts of 32 bits; what exceeds these comes in further rounds."""
+    while len(pairs):
+        n = np.minimum(pairs["n"], 2**32 - 1).astype("<u4")
+        yield pairs["before"].tobytes() + pairs["word"].tobytes() + n.tobytes()
+        pairs = pairs[pairs["n"] > n].copy()
+        pairs["n"] -= np.uint64(2**32 - 1)
+
+
+def unpacked(data: pa.Buffer | bytes) -> np.ndarray:
+    n = len(data) // 20
+    pairs = np.empty(n, _PAIR)
+    pairs["before"], pairs["word"] = np.frombuffer(data, "<u8", 2 * n).reshape(2, n)
+    pairs["n"] = np.frombuffer(data, "<u4", n, 16 * n)
+    return pairs
+
+
 def _store(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     """Write each array so that a repeated task replaces its own file in one step."""
     os.makedirs(folder, exist_ok=True)
@@ -169,21 +189,40 @@ def _local(uri: str) -> str:
     return parsed.path
 
 
+def frequent_tokens(texts: DataFrame) -> np.ndarray:
+    """Hashes of the tokens that make up more than ``FREQUENT`` of the texts, sorted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, sequence, _ in tokens(batch.column(0).to_pylist()):
+                words, n = np.unique(sequence, return_counts=True)
+                # A token that is frequent in all is frequent somewhere.
+                often = n > FREQUENT * len(sequence)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(words[often].view(np.int64), 0)), pa.array(np.append(n[often], len(sequence)))], ["word", "n"]
+                )
+
+    # The row for word 0 has the number of all tokens, and no more than 1 / FREQUENT words can reach their share of it.
+    counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n")).limit(int(1 / FREQUENT) + 1).toArrow()
+    word, n = top["word"].to_numpy(), top["n"].to_numpy()
+    return np.sort(word[(n > FREQUENT * n.max(initial=0)) & (word != 0)].view(np.uint64))
+
+
 def fit_bigrams(docs: DataFrame, text: str = "text", parts: int | None = None) -> BigramModel:
     """Count the whole texts of ``docs`` and store the model in the shared folder.
 
     Null and empty texts have no words but an end.  Repeated rows count as
-    often as they come.  ``parts`` is the number of hash ranges, by default the
-    session's number of shuffle partitions.
+    often as they come.  ``parts`` is the number of hash ranges, by default as
+    many as the text's size asks for, and at least the session's number of
+    shuffle partitions.
     """
     spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = _local(run_dir(spark, "bigram-model"))
     texts = docs.select(F.col(text).alias("text"))
-    # Only the spread of work depends on these texts, no count does.
-    first = [sequence for _, _, sequence, _ in tokens([r[0] for r in texts.limit(200).collect()])]
-    words, n = np.unique(np.concatenate(first), return_counts=True) if first else (np.empty(0, np.uint64), np.empty(0))
-    frequent = words[n > FREQUENT * n.sum()]
+    rows, size = texts.agg(F.count("text"), F.sum(F.octet_length("text"))).first()
+    parts = parts or max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // RANGE_BYTES)
+    frequent = frequent_tokens(texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < LOOKED_AT / max(1, rows) * (1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -205,28 +244,24 @@ def fit_bigrams(docs: DataFrame, text: str = "text", parts: int | None = None) -
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         keys, pairs = (np.concatenate(x) for x in zip(*held))
-        kept, n = _sum_by(keys, pairs["n"].astype(np.uint64))
+        kept, n = _sum_by(keys, pairs["n"])
         pairs = pairs[kept]
-        pairs["n"] = np.minimum(n, 2**32 - 1)
+        pairs["n"] = n
         return keys[kept], pairs
 
     def hand_on(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys, pairs = merged(held)
-        rows = [(p, b"".join(pairs[c][a:b].tobytes() for c in _PAIR.names)) for p, a, b in _slices(part_of(keys, parts), parts)]
+        rows = [(p, data) for p, a, b in _slices(part_of(keys, parts), parts) for data in packed(pairs[a:b])]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "data"])
 
     def add_pairs(key: tuple, table: pa.Table) -> pa.Table:
         held = []
         for data in table.column("data"):
-            raw = data.as_buffer()
-            n = raw.size // _PAIR.itemsize
-            pairs = np.empty(n, _PAIR)
-            pairs["before"], pairs["word"] = np.frombuffer(raw, "<u8", 2 * n).reshape(2, n)
-            pairs["n"] = np.frombuffer(raw, "<u4", n, 16 * n)
+            pairs = unpacked(data.as_buffer())
             held.append((pair_keys(pairs["before"], pairs["word"], frequent), pairs))
         keys, pairs = merged(held)
         _store(folder, f"pairs-{key[0].as_py()}", {"hash": keys, "n": _smallest(pairs["n"])})
-        n = pairs["n"].astype(np.uint64)
+        n = pairs["n"]
         one = np.ones(len(n), np.uint64)
         kept, total, preceded = _sum_by(pairs["word"], n, one)
         as_word = pairs["word"][kept]
