@@ -85,9 +85,18 @@ def summable(c: Column | str, below_cents: bool = False) -> dict[str, Column]:
         part = F.floor(fraction * 100).cast(T.DecimalType(3, 0))
         found["cents"] = F.coalesce((whole * 100 + part).cast(T.DecimalType(28, 0)), cents(value))
         found["rest"] = (fraction * 100 - part).cast(T.DecimalType(28, 25))
-    found = {name: F.when(is_large, 0).otherwise(F.coalesce(part, F.lit(0))).cast(SUMS[name]) for name, part in found.items()}
+    # Most values are whole cents, which doubles show without the slower decimals.
+    double = value.cast(T.DoubleType())
+    nearest = F.rint(double * 100)
+    is_cents = (F.abs(double) < 1e13) & (nearest / 100 == double)
+    quick = {"cents": nearest.cast("long"), "rest": F.lit(0)}
+    found = {
+        name: F.when(is_cents, quick[name].cast(SUMS[name])).when(is_large, F.lit(0).cast(SUMS[name]))
+        .otherwise(F.coalesce(part, F.lit(0)).cast(SUMS[name]))
+        for name, part in found.items()
+    }
     return found | {
-        "large": F.when(is_large, value.cast(T.DoubleType())).otherwise(0.0),
+        "large": F.when(is_large, double).otherwise(0.0),
         "n_large": F.when(is_large, 1).otherwise(0).cast("long"),
         "n": F.when(value.isNotNull(), 1).otherwise(0).cast("long"),
     }
