@@ -14,6 +14,7 @@ from tillroll.operators import loads as L
 from tillroll.operators import summaries as S
 from tillroll.operators import warehouse as W
 from tillroll.plans import nightly
+from tillroll.plans.warehouse import merge_into_stored
 from tillroll.schema import FEED_SCHEMA
 from tillroll.sources import months, versions
 
@@ -70,7 +71,37 @@ def test_a_stopped_load_can_be_repeated(spark, monkeypatch, stop_at):
     assert sorted(map(tuple, kept.collect())) == [("b", 1, L.SUCCESS), ("c", 1, L.FAILED), ("c", 2, L.FAILED)]
     _, release = versions.current_version(spark, os.path.join(state, nightly.RELEASES))
     summary = spark.read.parquet(os.path.join(release, "aggregations", "daily_sales"))
-    assert_same_rows(summary.collect(), S.DAILY_SALES.compute(spark.read.parquet(os.path.join(release, "fact"))).collect())
+    assert_same_rows(summary.collect(), S.DAILY_SALES.compute(nightly.stored_fact(spark, state, history)).collect())
+
+
+def test_a_night_writes_only_the_months_it_changes(spark):
+    feed, log, history = _tables(spark)
+    state = tempfile.mkdtemp(prefix="nightly-months-")
+    nightly.load_night(spark, feed, log, history, state, min_records=2)
+    first = {(r["year"], r["month"]): r["folder"] for r in nightly.stored_months(spark, state)}
+    assert sorted(first) == [(2024, 2), (2024, 3), (2024, 4)]
+    # Made-up second night: T3 moves from March to a row without a date, T5 is new in April.
+    second = [_row("T3", "unknown", 31.0, "d"), _row("T5", "2024-04-09", 50.0, "d")]
+    fact = nightly.load_night(spark, feed.unionByName(spark.createDataFrame(second, FEED)), log, history, state, min_records=2)
+    assert _prices(fact) == MERGED | {"T3": 31.0, "T5": 50.0}
+    now = {(r["year"], r["month"]): r["folder"] for r in nightly.stored_months(spark, state)}
+    assert set(now) == {(2024, 2), (2024, 4), (None, None)}
+    assert now[2024, 2] == first[2024, 2] and now[2024, 4] != first[2024, 4]
+    _, release = versions.current_version(spark, os.path.join(state, nightly.RELEASES))
+    for name, summary in S.PUBLISHED_SUMMARIES.items():
+        got = spark.read.parquet(os.path.join(release, "aggregations", name))
+        assert_same_rows(got.collect(), summary.compute(fact).collect(), name)
+
+
+def test_merging_again_rewrites_only_the_changed_months(spark):
+    _, _, history = _tables(spark)
+    path = tempfile.mkdtemp(prefix="merge-months-")
+    merge_into_stored(spark, history.where("transaction_id = 'T1'"), history, path)
+    dearer = history.where("transaction_id = 'T2'").withColumn("unit_price", F.lit(21).cast("decimal(10,2)"))
+    merged = merge_into_stored(spark, dearer, history, path)
+    assert _prices(merged) == {"T1": 10.0, "T2": 21.0, "T3": 30.0}
+    files = {r["transaction_id"]: r["f"].split("write=")[1][:12] for r in merged.select("transaction_id", F.input_file_name().alias("f")).collect()}
+    assert files["T1"] == files["T3"] != files["T2"]
 
 
 def test_only_changed_months_are_replaced(spark):

@@ -126,6 +126,19 @@ class Summary:
         grouped = fact.groupBy(*self.keys).agg(*aggs) if self.keys else fact.agg(*aggs)
         return grouped.select(*[F.col(k) for k in self.keys], *[m.final() for m in self.measures])
 
+    def monthly_parts(self, fact: DataFrame) -> DataFrame:
+        """The summary's unfinished counts, sums and extremes per group and calendar month."""
+        aggs = [a for m in self.measures for a in m.aggregates()]
+        return fact.groupBy(*dict.fromkeys(["year", "month", *self.keys])).agg(*aggs)
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """The summary, without its sort, from the :meth:`monthly_parts` of all its months."""
+        types = dict(parts.dtypes)
+        how = {m.name: {"first": F.min, "min": F.min, "last": F.max, "max": F.max}.get(m.kind, F.sum) for m in self.measures}
+        unfinished = [c for c in parts.columns if c not in {"year", "month", *self.keys}]
+        aggs = [how.get(c, F.sum)(c).cast(types[c]).alias(c) for c in unfinished]
+        return parts.groupBy(*self.keys).agg(*aggs).select(*self.keys, *[m.final() for m in self.measures])
+
     def compute(self, fact: DataFrame) -> DataFrame:
         out = self.aggregate(fact)
         return out.orderBy(*[k.to_column() for k in self.order]) if self.order else out

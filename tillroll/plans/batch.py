@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -132,7 +132,12 @@ def write_summaries(fact: DataFrame, base: str, enabled: Sequence[str] | None =
         sinks.write_parquet(S.PUBLISHED_SUMMARIES[name].aggregate(fact), os.path.join(base, name))
         return name
 
-    if not parallel or len(names) < 2:
+    return side_by_side(write, names) if parallel else [write(n) for n in names]
+
+
+def side_by_side(write: Callable[[str], str], names: Sequence[str]) -> list[str]:
+    """Call ``write`` for all ``names`` from driver threads, so that the cluster runs their stages together."""
+    if len(names) < 2:
         return [write(n) for n in names]
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return list(pool.map(write, names))

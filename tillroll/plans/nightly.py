@@ -1,9 +1,12 @@
 """The nightly load: new files into the stored fact, its summaries and its monthly copy.
 
-One release folder holds the merged fact and the summaries computed from it,
-and becomes current as a whole.  The load log is written last: a run that stops
-earlier leaves its files pending, and the next run merges the same rows again,
-which changes nothing.
+The fact is stored by month, and beside it, per month, the unfinished sums of
+every summary.  A night writes only the months that its files change; the
+summaries are then combined from the sums of all months, without reading the
+fact again.  One release folder lists the current months and holds the finished
+summaries, and becomes current as a whole.  The load log is written last: a run
+that stops earlier leaves its files pending, and the next run merges the same
+rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -11,29 +14,39 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean as C
 from tillroll.operators import enrich as E
 from tillroll.operators import loads as L
 from tillroll.operators import quality as Q
+from tillroll.operators import summaries as S
 from tillroll.operators import warehouse as W
-from tillroll.plans.batch import SUMMARY_FOLDER, write_summaries
+from tillroll.plans.batch import SUMMARY_FOLDER, side_by_side
+from tillroll.plans.warehouse import MONTH_LIST, merge_months
 from tillroll.runtime import run_dir
 from tillroll.schema import FEED_COLUMNS
 from tillroll.sources import months, versions
+from tillroll.sources.sinks import write_parquet
 from tillroll.sources.tables import read_fact_history, read_load_log, read_txn_feed
 
 RELEASES = "releases"
 LOG = "load_log"
 FACT = "fact"
+SUMS = "monthly_sums"
+
+
+def stored_months(spark: SparkSession, state_dir: str) -> list[Row] | None:
+    """Folder, year and month of each month of the current release; None before the first one."""
+    current = versions.current_version(spark, os.path.join(state_dir, RELEASES))
+    return None if current is None else spark.read.parquet(os.path.join(current[1], MONTH_LIST)).collect()
 
 
 def stored_fact(spark: SparkSession, state_dir: str, history: DataFrame) -> DataFrame:
     """The fact of the current release; ``history`` before the first one."""
-    current = versions.current_version(spark, os.path.join(state_dir, RELEASES))
-    return history if current is None else spark.read.parquet(os.path.join(current[1], FACT))
+    listed = stored_months(spark, state_dir)
+    return history if listed is None else months.read_listed(spark, os.path.join(state_dir, FACT), listed, history.schema)
 
 
 def kept_log(spark: SparkSession, state_dir: str, log: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def load_night(
         sales = E.enrich_sales(C.clean_sales(Q.gate_files(pending, verdicts).select(*FEED_COLUMNS)))
         batch = versions.replace_table(W.batch_for_merge(sales, load_time), os.path.join(state_dir, "batch"))
         if not batch.isEmpty():
-            _release(W.upsert(stored_fact(spark, state_dir, history), batch), os.path.join(state_dir, RELEASES))
+            _release(batch, history, state_dir)
         passed = F.col("passed")
         attempts = verdicts.select(
             "source_file",
@@ -78,13 +91,37 @@ def load_night(
     return stored_fact(spark, state_dir, history)
 
 
-def _release(fact: DataFrame, path: str) -> None:
-    """Write the fact and its summaries, then make both current."""
-    spark = fact.sparkSession
-    folder = versions.new_folder(path)
-    fact.write.parquet(os.path.join(folder, FACT))
-    write_summaries(spark.read.parquet(os.path.join(folder, FACT)), os.path.join(folder, SUMMARY_FOLDER))
-    versions.switch_to(spark, path, folder)
+def _release(batch: DataFrame, history: DataFrame, state_dir: str) -> None:
+    """Write the months that ``batch`` changes and all summaries, then make them current together."""
+    spark = batch.sparkSession
+    fact_path, releases = os.path.join(state_dir, FACT), os.path.join(state_dir, RELEASES)
+    written, kept = merge_months(batch, history, stored_months(spark, state_dir), fact_path)
+    release = versions.new_folder(releases)
+    listed = spark.createDataFrame(written + kept, months.LISTED_SCHEMA)
+    listed.coalesce(1).write.parquet(os.path.join(release, MONTH_LIST))
+    write_summaries(months.read_listed(spark, fact_path, written, history.schema), written[0]["folder"], state_dir, release)
+    versions.switch_to(spark, releases, release)
+
+
+def write_summaries(changed: DataFrame, folder: str, state_dir: str, release: str) -> None:
+    """Write the sums of the ``changed`` months to ``folder``, and every summary of all listed months to ``release``."""
+    spark = changed.sparkSession
+    listed = spark.read.parquet(os.path.join(release, MONTH_LIST))
+    # As many as there are months at most.
+    folders = [r["folder"] for r in listed.select("folder").distinct().collect()]
+    listed = listed.select("folder", F.col("year").alias("_year"), F.col("month").alias("_month"))
+
+    def write(name: str) -> str:
+        summary, path = S.PUBLISHED_SUMMARIES[name], os.path.join(state_dir, SUMS, name)
+        write_parquet(summary.monthly_parts(changed).withColumn("folder", F.lit(folder)), os.path.join(path, folder))
+        parts = spark.read.parquet(*[os.path.join(path, f) for f in folders])
+        # A month written again later is out of date in its older folders.
+        current = (parts["folder"] == listed["folder"]) & F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+        parts = parts.join(listed, current, "left_semi").drop("folder")
+        write_parquet(summary.combine(parts), os.path.join(release, SUMMARY_FOLDER, name))
+        return name
+
+    side_by_side(write, list(S.PUBLISHED_SUMMARIES))
 
 
 def nightly_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

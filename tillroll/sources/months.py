@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources.sinks import write_partitioned
+from tillroll.sources.sinks import read_partitioned, write_partitioned
 from tillroll.sources.versions import read_appended
 
 MONTHS = ["year", "month"]
 INDEX = "index"
+LISTED_SCHEMA = "folder string, year int, month int"
 INDEX_SCHEMA = "version long, folder string, year int, month int, rows long"
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,9 +46,26 @@ def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The table's current rows; only the folders of current months are listed and read."""
     latest = _index(spark, path).groupBy(*MONTHS).agg(F.max(F.struct("version", "folder", "rows")).alias("last"))
     # The index holds a row per calendar month, a few hundred for decades of sales.
+    return read_listed(spark, path, latest.where("last.rows > 0").select("last.folder", *MONTHS).collect(), schema)
+
+
+def write_months(rows: DataFrame, path: str) -> list[Row]:
+    """Write ``rows`` by month to a new folder under ``path`` and list the months it holds (folder, year, month).
+
+    Nothing refers to the folder until the caller publishes the list, together
+    with the entries of the months that stay as they are.
+    """
+    folder = f"write={uuid.uuid4().hex[:12]}"
+    write_partitioned(rows, os.path.join(path, folder), MONTHS)
+    written = read_partitioned(rows.sparkSession, os.path.join(path, folder), rows.schema)
+    return written.select(F.lit(folder).alias("folder"), *MONTHS).distinct().collect()
+
+
+def read_listed(spark: SparkSession, path: str, listed: Sequence[Row], schema: StructType) -> DataFrame:
+    """The rows of the ``listed`` months (folder, year, month) of the table at ``path``."""
     folders = [
         os.path.join(path, r["folder"], *[f"{m}={NULL_PARTITION if r[m] is None else r[m]}" for m in MONTHS])
-        for r in latest.where("last.rows > 0").select("last.folder", *MONTHS).collect()
+        for r in listed
     ]
     if not folders:
         return spark.createDataFrame([], schema)
