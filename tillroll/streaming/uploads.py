@@ -40,12 +40,14 @@ def start_csv_landing(
     output: str,
     checkpoint: str,
     source_name: Callable[[Column], Column] = lambda path: path,
+    pattern: str = "*.csv",
     files_per_trigger: int = 1,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse files available now in ``landing`` and append their records to ``output/raw``.
 
-    ``source_name`` maps a file's path to the name recorded as ``source_file``.
+    ``source_name`` maps a file's path to the name recorded as ``source_file``;
+    only files whose names match ``pattern`` are picked up.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +56,7 @@ def start_csv_landing(
         records.write.mode("overwrite").parquet(os.path.join(output, RAW, f"batch_id={batch_id}"))
 
     writer = (
-        uploaded_files(spark, landing, files_per_trigger)
+        uploaded_files(spark, landing, files_per_trigger, pattern)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
