@@ -48,7 +48,10 @@ def test_several_passes_find_the_same(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     once = sorted(decontaminate.match_benchmark(docs, benchmark).collect())
     monkeypatch.setattr(decontaminate, "PASS_BYTES", 700)
-    assert sorted(decontaminate.match_benchmark(docs, benchmark).collect()) == once
+    divided = decontaminate.match_benchmark(docs, benchmark.unionByName(benchmark))
+    assert sorted(divided.collect()) == once
+    # One Python stage, however many parts the benchmark has.
+    assert divided._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1
 
 
 def test_passages_are_cut_and_clean_documents_stay(spark):

@@ -12,20 +12,25 @@ an item with fewer words is one phrase.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import carrying_other_columns
 from tillroll.llm.spans import cut_spans
 from tillroll.llm.words import NOT_ALPHANUMERIC, blocks, hash_words
+from tillroll.runtime import run_dir
 
 WINDOW = 10
-#: Benchmark text searched for in one pass; a larger benchmark takes several passes.
+#: Benchmark text whose phrases are held in memory together; a larger benchmark is divided.
 PASS_BYTES = 8 << 20
 _SAMPLE = 8
 
@@ -160,7 +165,9 @@ class Phrases:
                 yield start, start + length, self.items[length][i]
 
 
-FOUND_TYPE = "n_words long, hits array<struct<start:int,end:int>>, hit_items array<string>"
+FOUND_TYPE = (
+    "n_words long, hits array<struct<start:int,end:int>>, hit_items array<string>, cut array<struct<start:int,end:int>>"
+)
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -173,12 +180,39 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def find_phrases(docs: DataFrame, phrases: Phrases, text: str, known: bool) -> DataFrame:
-    """``docs`` with the word count, hit word spans and hit items of each row; with ``known``, added to those it has."""
-    names = [c for c in docs.columns if c not in ("n_words", "hits", "hit_items", "cut")]
-    base = docs.select(*names).schema
-    schema = docs.sparkSession.createDataFrame([], FOUND_TYPE + ", cut array<struct<start:int,end:int>>").schema
-    out = type(base)([*base.fields, *schema.fields])
+@dataclass
+class StoredPhrases:
+    """Phrases of a large benchmark in files that workers read; iterating holds one part in memory at a time."""
+
+    folder: str
+
+    @classmethod
+    def write(cls, items: DataFrame, parts: int, window: int) -> StoredPhrases:
+        """Divide ``items`` (item_id, text) into ``parts`` by hash and store the phrases of each."""
+
+        def build(part: pa.Table) -> pa.Table:
+            phrases = Phrases.of(list(zip(part["item_id"].to_pylist(), part["text"].to_pylist())), window)
+            return pa.table({"part": part["part"][:1], "phrases": pa.array([pickle.dumps(phrases)], pa.binary())})
+
+        folder = run_dir(items.sparkSession, "benchmark-phrases")
+        # Copies of an item would all land in one part.
+        divided = items.distinct().withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+        divided.groupBy("part").applyInArrow(build, "part long, phrases binary").write.partitionBy("part").parquet(folder)
+        return cls(folder)
+
+    def __iter__(self) -> Iterator[Phrases]:
+        files, path = fs.FileSystem.from_uri(self.folder)
+        for part in files.get_file_info(fs.FileSelector(path)):
+            if part.type == fs.FileType.Directory and os.path.basename(part.path).startswith("part="):
+                for stored in pq.read_table(part.path, columns=["phrases"], filesystem=files)["phrases"]:
+                    yield pickle.loads(stored.as_py())
+
+
+def find_phrases(docs: DataFrame, parts: Iterable[Phrases], text: str) -> DataFrame:
+    """``docs`` with the word count, hit word spans, hit items and hit bytes of each row, over all ``parts``."""
+    names = docs.columns
+    schema = docs.sparkSession.createDataFrame([], FOUND_TYPE).schema
+    out = type(schema)([*docs.schema.fields, *schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,21 +227,17 @@ def find_phrases(docs: DataFrame, phrases: Phrases, text: str, known: bool) -> D
                 owner = np.searchsorted(begins, starts, "right") - 1
                 firsts = np.searchsorted(owner, np.arange(end - first + 1))
                 counts[first:end] = np.diff(firsts)
-                for a, b, found in phrases.occurrences(words, owner):
-                    doc = int(owner[a])
-                    hits[first + doc].append((a - int(firsts[doc]), b - int(firsts[doc])))
-                    items[first + doc].update(found)
-                    cut[first + doc].append((int(starts[a] - begins[doc]), int(ends[b - 1] - begins[doc])))
-            if known:
-                for i, (h, it, c) in enumerate(zip(*(batch.column(k).to_pylist() for k in ("hits", "hit_items", "cut")))):
-                    hits[i] += [(x["start"], x["end"]) for x in h]
-                    cut[i] += [(x["start"], x["end"]) for x in c]
-                    items[i].update(it)
+                for phrases in parts:
+                    for a, b, found in phrases.occurrences(words, owner):
+                        doc = int(owner[a])
+                        hits[first + doc].append((a - int(firsts[doc]), b - int(firsts[doc])))
+                        items[first + doc].update(found)
+                        cut[first + doc].append((int(starts[a] - begins[doc]), int(ends[b - 1] - begins[doc])))
             spans = [[{"start": a, "end": b} for a, b in _merge(h)] for h in hits]
             bytes_cut = [[{"start": a, "end": b} for a, b in _merge(h)] for h in cut]
             pairs = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(counts), pa.array(spans, pairs),
+                [*batch.columns, pa.array(counts), pa.array(spans, pairs),
                  pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(bytes_cut, pairs)],
                 out.names,
             )
@@ -221,18 +251,21 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", w
     ``hits`` are the merged word spans inside any occurrence of a phrase,
     ``cut`` the same spans in UTF-8 bytes, ``hit_items`` the benchmark items
     found, as strings.  Null texts have no words; null or wordless items find
-    nothing; columns of docs with these names are replaced; an empty benchmark leaves every row without hits.  The benchmark
-    is read in passes of at most ``PASS_BYTES`` of text, each searched through
-    all documents in the same scan.
+    nothing; columns of docs with these names are replaced; an empty benchmark
+    leaves every row without hits.
+
+    The phrases of up to ``PASS_BYTES`` of benchmark text go out with the tasks.
+    Those of a larger benchmark are written to the shared folder in parts of
+    that size, which one Python stage reads in turn for each block of text; the
+    workers must be able to open that folder.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = 1 + int(size) // PASS_BYTES
-    found = docs.drop("n_words", "hits", "hit_items", "cut")
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        found = find_phrases(found, Phrases.of([tuple(r) for r in part.collect()], window), text, i > 0)
-    return found
+    size = int(items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
+    if size <= PASS_BYTES:
+        parts = [Phrases.of([tuple(r) for r in items.collect()], window)]
+    else:
+        parts = StoredPhrases.write(items, 1 + size // PASS_BYTES, window)
+    return find_phrases(docs.drop("n_words", "hits", "hit_items", "cut"), parts, text)
 
 
 def sha256_of_items(items: str = "hit_items"):
