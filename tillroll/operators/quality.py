@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_date, utc_date
+from tillroll.functions.digests import row_digest
 from tillroll.schema import DEFAULT_REGIONS, FEED_COLUMNS
 
 
@@ -150,14 +151,16 @@ def duplicate_id_conflicts(df: DataFrame, key: str = "transaction_id", file_colu
 
     Versions compare the ten other feed columns with null equal to null and
     NaN equal to NaN (Spark's grouping semantics).  Repeated ids are found by
-    a count of ids alone; only their rows are compared.
+    a count of ids alone; only their rows are compared, by a digest of their
+    columns, which is all that moves between tasks.
     """
-    others = [c for c in FEED_COLUMNS if c != key]
+    version = row_digest(df, [c for c in FEED_COLUMNS if c != key])
+    rows = df.where(F.col(key).isNotNull()).select(key, file_column, version.alias("_version"))
     repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
     out = (
-        df.join(repeated, key)
+        rows.join(repeated, key)
         .groupBy(key, "copies")
-        .agg(F.count_distinct(F.struct(*others)).alias("versions"), F.count_distinct(file_column).alias("files"))
+        .agg(F.count_distinct("_version").alias("versions"), F.count_distinct(file_column).alias("files"))
     )
     return out.withColumn("conflicting", F.col("versions") > 1)
 
