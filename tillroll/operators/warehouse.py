@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.digests import row_digest
 from tillroll.functions.text import repair_legacy_label
 from tillroll.schema import FACT_COLUMNS, WAREHOUSE_TEXT_LIMITS, WAREHOUSE_TOTAL_AMOUNT, WAREHOUSE_UNIT_PRICE
 
@@ -123,10 +124,14 @@ def restated_months(before: DataFrame, after: DataFrame, key: str = "transaction
 
     A row differs when any column but its load time does.  It restates the
     month it was in and the month it is in now; rows without a date form a
-    month of their own.
+    month of their own.  Rows are compared by digest, so only their month, amount
+    and digest move between tasks.
     """
-    compared = F.struct(*[c for c in FACT_COLUMNS if c != key])
-    joined = before.select(key, compared.alias("_old")).join(after.select(key, compared.alias("_new")), key, "full_outer")
+
+    def compared(df: DataFrame) -> Column:
+        return F.struct("year", "month", "total_amount", row_digest(df, [c for c in FACT_COLUMNS if c != key]).alias("digest"))
+
+    joined = before.select(key, compared(before).alias("_old")).join(after.select(key, compared(after).alias("_new")), key, "full_outer")
     changed = ~F.col("_old").eqNullSafe(F.col("_new"))
 
     def side(row: str, is_after: bool) -> Column:
