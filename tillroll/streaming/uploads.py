@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.delivery_csv import lines_of_files, read_delivery_lines
-from tillroll.streaming.ingest import start_with_partitions
+from tillroll.streaming.ingest import listing_in_few_tasks, start_with_partitions
 
 RAW = "raw"
 
@@ -65,8 +65,9 @@ def start_csv_landing(
 
 
 def run_csv_landing(spark: SparkSession, landing: str, output: str, checkpoint: str, **options) -> None:
-    query = start_csv_landing(spark, landing, output, checkpoint, **options)
-    query.awaitTermination()
+    with listing_in_few_tasks(spark):
+        query = start_csv_landing(spark, landing, output, checkpoint, **options)
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
