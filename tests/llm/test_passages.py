@@ -1,10 +1,12 @@
 """Passages that documents share."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, words
 from tillroll.llm import passages
+from tillroll.llm.graph import stored
 
 
 def test_compact_windows_equal_their_definition():
@@ -89,6 +91,15 @@ def test_repeated_ids_and_empty_table(spark):
     assert passages.remove_repeated_passages(unnamed.unionByName(docs)).count() == 2
 
 
+def test_wide_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    found = [r.rows for r in stored(spark.range(100).coalesce(1).mapInArrow(sizes, "rows long"), "batch-sizes", 7).collect()]
+    assert sum(found) == 100 and max(found) == 7
+
+
 def test_passages_with_frequent_phrases_are_found(spark):
     # Every passage is shared by two documents; most of it also stands in many others.
     phrases = {30: 40, 40: 120}
