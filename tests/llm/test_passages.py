@@ -127,3 +127,17 @@ def test_passages_with_frequent_phrases_are_found(spark):
     assert results[0] == results[1]
     covered = [any(d == doc and " ".join(texts[d].split()[f:e]).find(passage) >= 0 for d, f, e, _ in results[0]) for doc, passage in wanted.items()]
     assert sum(covered) >= 0.98 * len(covered)
+
+
+def test_a_passage_is_found_however_many_documents_share_most_of_it(spark):
+    # All documents have a phrase of 48 words; only pairs of them, neither first nor next to each other, share 52 words.
+    phrase = words(1, 48)
+    texts = [f"{words(100 + i, 30)} {phrase} {words(500 + i, 30)}" for i in range(60)]
+    wanted = {}
+    for k, (source, doc) in enumerate([(10, 50), (15, 45), (20, 40), (25, 35), (5, 55)]):
+        before, after = words(900 + k, k), words(950 + k, 4 - k)
+        passage = " ".join(x for x in (before, phrase, after) if x)
+        for at in (source, doc):
+            texts[at] = f"{words(100 + at, 30)} {passage} {words(500 + at, 30)}"
+        wanted[doc, source] = passage
+    assert spans(spark, texts) == wanted
